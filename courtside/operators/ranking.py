@@ -30,39 +30,54 @@ from courtside.session import scratch_root
 _POS_BITS = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = 0-based position of each row in ``order``, plus ``_n`` = row count.
+def group_rank(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], rank_col: str = "rank"
+) -> DataFrame:
+    """Add ``rank_col`` = 0-based position of each row within its ``groups`` in ``order``, and ``_n``.
 
-    ``order`` must be a total order (end it with a key) for the ranks to be
-    reproducible.
+    ``order`` should end with a key so ranks are reproducible.  A hot group
+    is split over several sort partitions, so no group lands in one task; the
+    per-(group, partition) count table is about as large as the number of
+    groups plus partitions.  With no groups this is an exact global rank and
+    the count table (one row per partition) is broadcast.
     """
     spark = SparkSession.getActiveSession() or df.sparkSession
     scratch_root(spark)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    g = list(groups)
+    cols = [F.col(c) for c in g] + [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_df = (
         df.orderBy(*cols)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+        .drop("_mid")
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_mid"), _POS_BITS)
-    counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sort: bounded by the partition count, so safe to broadcast.
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(everything).alias("_n"),
+    stats = sorted_df.groupBy(*g, "_part").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
     )
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    return (
-        sorted_df.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, F.col("_offset") + pos)
-        .drop("_mid", "_part", "_offset")
+    within = Window.partitionBy(*g).orderBy("_part")
+    stats = stats.select(
+        *[F.col(c).alias(f"_g_{c}") for c in g], F.col("_part").alias("_g_part"), "_first",
+        F.coalesce(F.sum("_cnt").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_cnt").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    if not g:
+        stats = F.broadcast(stats)
+    cond = F.col("_part") == F.col("_g_part")
+    for c in g:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    out = sorted_df.join(stats, cond)
+    return out.withColumn(rank_col, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
+        "_part", "_pos", "_first", "_offset", "_g_part", *[f"_g_{c}" for c in g]
     )
 
 
+def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` = 0-based position of each row in ``order`` over all rows, plus ``_n``."""
+    return group_rank(df, [], order, rank_col)
+
+
 def md5_order(seed: int | str, *keys: str) -> Column:
     """Lower-case hex md5 of ``'<seed>:' + key1 [+ ':' + key2 ...]``: a reproducible shuffle order."""
     parts: list[Column] = [F.lit(f"{seed}:")]
