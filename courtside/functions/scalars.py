@@ -12,6 +12,7 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Heuristic matchup model: the home side gets a fixed edge in points and the
 # spread maps to a probability through a logistic curve.
@@ -138,7 +139,7 @@ def numeric_value(value: str | Column) -> Column:
     return F.when(kind.isin("integer", "float"), v.try_cast("double"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_number_text(x: pd.Series) -> pd.Series:
     """Shortest text that reads back to the same double, '.0' added to whole numbers."""
     return x.map(lambda v: None if pd.isna(v) else repr(float(v)))

@@ -140,9 +140,35 @@ SELECT team_id, DATE '2025-03-01' AS feature_date, feature_name, 30 AS lookback_
 
 # --------------------------------------------------------------------------- players
 
+_LINE_VALUES = ("team_id", *BOX_SCORE_STATS)
+
+
+def box_score_order() -> list[Column]:
+    """Load order of box-score lines: newest created_at wins.
+
+    Lines loaded at the same instant are ranked by how many values they fill
+    and then by their values as text, so a rerun always keeps the same line.
+    """
+    filled = sum(F.col(c).isNotNull().cast("int") for c in _LINE_VALUES)
+    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in _LINE_VALUES])
+    return [F.col("created_at"), filled, text]
+
+
 def box_scores(player_stats: DataFrame) -> DataFrame:
     """One line per (player_id, game_id): the most recently loaded one."""
-    return latest_per_key(player_stats, ["player_id", "game_id"], ["created_at"])
+    return latest_per_key(player_stats, ["player_id", "game_id"], box_score_order())
+
+
+# The same reduction in SQL, as a common table expression named ``lines``.
+LATEST_BOX_SCORES_SQL = """lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY player_id, game_id
+      ORDER BY created_at DESC, ({filled}) DESC, concat_ws('|', {text}) DESC) AS rn
+    FROM player_stats) WHERE rn = 1)""".format(
+    filled=" + ".join(f"({c} IS NOT NULL)::INT" for c in _LINE_VALUES),
+    text=", ".join(f"coalesce({c}::VARCHAR, '')" for c in _LINE_VALUES),
+)
 
 
 def player_snapshot_wide(
@@ -190,10 +216,7 @@ def player_feature_snapshot(
     return stored.filter((F.col("feature_date") == _date(as_of)) & (F.col("lookback_days") == lookback_days))
 
 
-PLAYER_FEATURE_SNAPSHOT_SQL = """
-WITH lines AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, game_id ORDER BY created_at DESC) AS rn
-                 FROM player_stats) WHERE rn = 1),
+PLAYER_FEATURE_SNAPSHOT_SQL = "WITH " + LATEST_BOX_SCORES_SQL + """,
 w AS (
   SELECT l.* FROM lines l
   WHERE l.game_id IN (SELECT game_id FROM games WHERE status = 'final'
@@ -410,3 +433,7 @@ FROM games g JOIN long h ON h.team_id = g.home_team
 JOIN long a ON a.team_id = g.away_team AND a.feature_name = h.feature_name
 WHERE g.status = 'scheduled' AND g.date >= DATE '2025-03-01'
 """
+
+
+def custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError

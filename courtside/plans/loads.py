@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.latest import latest_per_key, newest_then_smallest
+from courtside.plans.features import LATEST_BOX_SCORES_SQL, box_scores
 from courtside.session import new_run_dir
 from courtside.sources.feeds import (
     game_rows, quarantine_rows, record_counts, roster_payloads, roster_players, scoreboard_events,
@@ -133,16 +134,12 @@ def season_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_score_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert box-score lines by (player_id, game_id): the last loaded line wins."""
     stats = read_table(spark, data_dir, "player_stats")
-    reduced = latest_per_key(stats, ["player_id", "game_id"], ["created_at"])
+    reduced = box_scores(stats)
     out = out_dir or new_run_dir(spark, "box_score_load")
     return commit_version(reduced, f"{out}/player_stats")
 
 
-BOX_SCORE_LOAD_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY player_id, game_id ORDER BY created_at DESC) AS rn FROM player_stats)
-WHERE rn = 1
-"""
+BOX_SCORE_LOAD_SQL = "WITH " + LATEST_BOX_SCORES_SQL + " SELECT * FROM lines"
 
 
 # --------------------------------------------------------------------------- raw-table reports
