@@ -434,6 +434,3 @@ JOIN long a ON a.team_id = g.away_team AND a.feature_name = h.feature_name
 WHERE g.status = 'scheduled' AND g.date >= DATE '2025-03-01'
 """
 
-
-def custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError

@@ -230,6 +230,3 @@ SELECT player_id, game_id, points, created_at FROM player_stats
 WHERE game_id NOT IN (SELECT game_id FROM games WHERE status IN ('postponed', 'scheduled'))
 """
 
-
-def bulk_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError

@@ -58,7 +58,7 @@ def init_store(spark: SparkSession, data_dir: str, store_root: str | None = None
 
 
 def store_rows(
-    values: DataFrame, entity_col: str, entity_type: str, version: str, timestamp, first_id: int,
+    values: DataFrame, entity_col: str, entity_type: str, version: str | F.Column, timestamp, first_id: int,
     value_col: str = "feature_value", name_col: str = "feature_name",
 ) -> DataFrame:
     """Long (entity, feature_name, value) rows as store rows with fresh ids from ``first_id``.

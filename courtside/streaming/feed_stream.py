@@ -1,9 +1,120 @@
-"""Incremental scoreboard loading with Structured Streaming."""
+"""Incremental scoreboard loading with Structured Streaming.
+
+The raw scoreboard table is read as a file stream.  Each micro-batch is
+parsed exactly like the batch load (``plans.loads.game_feed_load``):
+rejected payloads and events go to a quarantine folder, and valid events are
+folded into a *feed state* table that holds, per game_id, the newest feed
+event seen so far together with its ordering key (collected_at, raw id,
+event position).  Because the fold keeps the greatest key, the order in
+which payloads arrive does not matter: a late correction replaces an earlier
+score, and an old payload that arrives late changes nothing.  Nothing is ever
+dropped for being late, so the query has no watermark.
+
+Restarts: the stream checkpoint records which files were processed.  Every
+batch writes its outputs under its own batch id and reads the state of the
+batch before it, so a batch that is run again after a failure rewrites the
+same outputs instead of adding to them.
+
+The games table is the stored games with the feed state merged over it by
+game_id; it is committed after the stream has caught up.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtside.operators.latest import latest_per_key
+from courtside.plans.loads import GAME_COLUMNS, merge_games
+from courtside.session import new_run_dir
+from courtside.sources.feeds import game_rows, quarantine_rows, scoreboard_events
+from courtside.sources.sinks import _fs, commit_version
+from courtside.sources.tables import SCHEMAS, read_table, table_path
+
+FEED_ORDER = ["created_at", "raw_id", "event_index"]
+STATE_COLUMNS = [*GAME_COLUMNS, "raw_id", "event_index"]
+
+
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id:012d}"
+
+
+def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Feed state written by the newest committed batch before ``batch_id``, if any."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            number = int(name.split("=", 1)[1])
+            if number < batch_id:
+                done.append(number)
+    if not done:
+        return None
+    return spark.read.parquet(_batch_folder(root, max(done)))
+
+
+def fold_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
+    """Quarantine a batch's rejects and fold its valid events into the feed state (idempotent)."""
+    events = scoreboard_events(batch).persist()
+    quarantine_rows(events).write.mode("overwrite").parquet(_batch_folder(f"{out}/quarantine", batch_id))
+    rows = game_rows(events).select(*STATE_COLUMNS)
+    previous = _state_before(spark, f"{out}/feed_state", batch_id)
+    if previous is not None:
+        rows = previous.select(*STATE_COLUMNS).unionByName(rows)
+    state = latest_per_key(rows, ["game_id"], FEED_ORDER)
+    state.write.mode("overwrite").parquet(_batch_folder(f"{out}/feed_state", batch_id))
+    events.unpersist()
+
+
+def feed_state(spark: SparkSession, out: str) -> DataFrame:
+    """The newest committed feed state (one row per game_id seen in the feed)."""
+    latest = _state_before(spark, f"{out}/feed_state", 1 << 62)
+    if latest is None:
+        return spark.createDataFrame([], SCHEMAS["games"]).select(
+            *GAME_COLUMNS, F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("int").alias("event_index")
+        )
+    return latest
+
+
+def start_feed_stream(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start the incremental load of scoreboard files under ``source`` into ``out``.
+
+    ``out`` holds the checkpoint, the quarantine and the feed state; start
+    again with the same ``out`` to resume.  Returns the streaming query.
+    """
+    reader = spark.readStream.schema(SCHEMAS["raw_games"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # A glob lets the source be one file as well as a folder of files.
+    stream = reader.parquet(source.rstrip("/") + "*")
+    writer = (
+        stream.writeStream.foreachBatch(lambda df, batch_id: fold_feed_batch(spark, df, batch_id, out))
+        .option("checkpointLocation", f"{out}/checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def merged_games(spark: SparkSession, games: DataFrame, out: str) -> DataFrame:
+    """Stored games with the feed state merged over them by game_id, committed as a new version."""
+    state = feed_state(spark, out).select(*GAME_COLUMNS)
+    return commit_version(merge_games(games, state), f"{out}/games")
+
 
+def game_feed_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the incremental scoreboard load until it has caught up, then return the merged games."""
+    out = out_dir or new_run_dir(spark, "game_feed_stream")
+    query = start_feed_stream(spark, table_path(data_dir, "raw_games"), out, max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"scoreboard stream failed: {query.exception()}")
+    return merged_games(spark, read_table(spark, data_dir, "games"), out)
 
-def game_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
