@@ -1,0 +1,24 @@
+"""Joins against a side that is expected to be small.
+
+A broadcast hint is only given after the side's row count has been checked
+against a bound (one short ``limit(bound + 1).count()`` job).  Beyond the
+bound the join stays a shuffle join, which adaptive execution may still turn
+into a broadcast when its measured size allows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_SIDE_ROWS = 200_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner", max_rows: int = SMALL_SIDE_ROWS,
+) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return big.join(F.broadcast(small) if fits else small, on, how)

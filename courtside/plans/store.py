@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import decode_value_kind, decoded_columns, json_number_text, numeric_value, version_key
+from courtside.operators.joins import join_small
 from courtside.operators.latest import latest_per_key, rows_at_max
 from courtside.operators.ranking import global_rank, group_rank
 from courtside.plans.features import AS_OF, LOOKBACK_DAYS, TEAM_FEATURES, team_snapshot_wide, to_long
@@ -286,8 +287,8 @@ def feature_catalog_select(spark: SparkSession, data_dir: str, category: str = "
     """Stored values of each catalogued feature of ``category`` at its newest version, with description."""
     catalog = catalog_newest(read_table(spark, data_dir, "feature_metadata"), category)
     fv = read_table(spark, data_dir, "feature_values")
-    # The catalog is a fixed-size dimension (one row per catalogued feature): safe to broadcast.
-    return fv.join(F.broadcast(catalog), ["feature_name", "feature_version"]).select(
+    # The catalog has one row per catalogued feature; it is broadcast once its size is checked.
+    return join_small(fv, catalog, ["feature_name", "feature_version"]).select(
         "id", "feature_name", "feature_version", "entity_type", "entity_id", "timestamp", "value", "description"
     )
 
