@@ -35,7 +35,10 @@ from courtside.sources.tables import read_table
 
 SEED = 42
 WIN_MODEL_DEFAULTS: dict[str, dict] = {
-    "gradient_boosting": {"learning_rate": 0.05, "max_depth": 5, "n_estimators": 100, "subsample": 0.8},
+    # min_instances_per_node keeps every leaf's estimate backed by at least 20 games, which stops the
+    # trees from memorising small training sets; on large ones it changes little.
+    "gradient_boosting": {"learning_rate": 0.05, "max_depth": 5, "n_estimators": 100, "subsample": 0.8,
+                          "min_instances_per_node": 20},
     "neural_network": {"hidden_layers": [64, 32], "max_iter": 200},
     "logistic_regression": {"regularization": 0.01, "max_iter": 1000},
 }
@@ -61,7 +64,7 @@ def win_pipeline(model_type: str, features: Sequence[str], params: Mapping | Non
     if model_type == "gradient_boosting":
         est = GBTClassifier(labelCol="label", featuresCol="features", stepSize=p["learning_rate"],
                             maxDepth=p["max_depth"], maxIter=p["n_estimators"], subsamplingRate=p["subsample"],
-                            seed=SEED)
+                            minInstancesPerNode=p["min_instances_per_node"], seed=SEED)
         return Pipeline(stages=[*_prep_stages(features, False), est])
     if model_type == "neural_network":
         layers = [len(features), *p["hidden_layers"], 2]
