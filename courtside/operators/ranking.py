@@ -41,6 +41,8 @@ def group_rank(
     groups plus partitions.  With no groups this is an exact global rank and
     the count table (one row per partition) is broadcast.
     """
+    if rank_col in ("_mid", "_part", "_pos", "_first", "_offset", "_n"):
+        raise ValueError(f"rank column name {rank_col!r} is used internally")
     spark = SparkSession.getActiveSession() or df.sparkSession
     scratch_root(spark)
     g = list(groups)

@@ -52,3 +52,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf01):
     games_scans = [line for line in plan.splitlines() if "games.parquet" in line or "ReadSchema" in line]
     assert games_scans
     assert all("attendance" not in line for line in plan.splitlines() if "ReadSchema" in line)
+
+
+def test_newest_n_per_team_is_limited_before_the_shuffle(spark, sf01):
+    plan = _plan(reports.last_n_games(spark, sf01))
+    assert "WindowGroupLimit" in plan
