@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.latest import latest_per_key
 from courtside.plans.features import AS_OF, _date, scored_games, team_games
-from courtside.plans.store import (
-    UTC, append_to_store, init_store, next_id, read_store, store_rows,
-)
+from courtside.plans.store import UTC, append_to_store, next_id, read_store, store_for_append, store_rows
 from courtside.functions.scalars import numeric_value
 from courtside.sources.tables import read_table
 
@@ -141,8 +139,7 @@ def custom_features(
     timestamp, value, feature_version); a null value is not stored.
     """
     feats = list(features) if features is not None else default_team_features()
-    root = init_store(spark, data_dir, store_root)
-    store = read_store(spark, root)
+    store, root = store_for_append(spark, data_dir, store_root, "custom_features")
     wide = evaluate_team_features(
         read_table(spark, data_dir, "games"), read_table(spark, data_dir, "teams"), feats, store, until=as_of,
     )

@@ -101,13 +101,28 @@ def _team_snapshot_batch(spark: SparkSession, data_dir: str, store: DataFrame, a
     return store_rows(long, "team_id", "team", "1.0.0", stamp, next_id(store))
 
 
+def store_for_append(spark: SparkSession, data_dir: str, store_root: str | None, job: str) -> tuple[DataFrame, str]:
+    """(current store, folder that new rows are appended to).
+
+    With a ``store_root`` the store lives there (seeded once from the data
+    folder).  Without one, the data folder's feature_values stays the read-only
+    base and new rows go to a fresh folder of this run: the store is the base
+    plus that folder, and nothing is copied.
+    """
+    if store_root is not None:
+        root = init_store(spark, data_dir, store_root)
+        return read_store(spark, root), root
+    return read_table(spark, data_dir, "feature_values").select(*STORE_COLUMNS), \
+        f"{new_run_dir(spark, job)}/feature_values"
+
+
 def feature_store_append(
     spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_days: int = LOOKBACK_DAYS,
     store_root: str | None = None,
 ) -> DataFrame:
     """Append the team snapshot to the feature store as new text-valued rows; returns the new rows."""
-    root = init_store(spark, data_dir, store_root)
-    batch = _team_snapshot_batch(spark, data_dir, read_store(spark, root), as_of, lookback_days)
+    current, root = store_for_append(spark, data_dir, store_root, "feature_store_append")
+    batch = _team_snapshot_batch(spark, data_dir, current, as_of, lookback_days)
     run = new_run_dir(spark, "feature_store_append")
     batch.write.parquet(f"{run}/batch")
     written = spark.read.schema(SCHEMAS["feature_values"]).parquet(f"{run}/batch").select(*STORE_COLUMNS)

@@ -39,6 +39,8 @@ def get_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # min / max / count answered from Parquet footers where possible (next store id, row counts)
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
