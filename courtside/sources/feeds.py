@@ -36,7 +36,7 @@ EVENT = T.StructType([
 ])
 SCOREBOARD = T.StructType([T.StructField("events", T.ArrayType(EVENT))])
 
-TEAM = T.StructType([T.StructField("team", T.StructType([
+TEAM_OBJECT = T.StructType([
     T.StructField("id", S), T.StructField("name", S), T.StructField("displayName", S),
     T.StructField("abbreviation", S), T.StructField("location", S), T.StructField("logo", S),
     T.StructField("logos", T.ArrayType(T.StructType([T.StructField("href", S)]))),
@@ -45,7 +45,15 @@ TEAM = T.StructType([T.StructField("team", T.StructType([
         T.StructField("name", S), T.StructField("division", T.StructType([T.StructField("name", S)])),
     ])),
     T.StructField("record", S),
-]))])
+])
+# A team payload is either one team's detail ({"team": {...}}) or the league list
+# ({"sports": [{"leagues": [{"teams": [{"team": {...}}]}]}]}).
+TEAM = T.StructType([
+    T.StructField("team", TEAM_OBJECT),
+    T.StructField("sports", T.ArrayType(T.StructType([T.StructField("leagues", T.ArrayType(T.StructType([
+        T.StructField("teams", T.ArrayType(T.StructType([T.StructField("team", TEAM_OBJECT)]))),
+    ])))]))),
+])
 
 ATHLETE = T.StructType([
     T.StructField("id", S), T.StructField("fullName", S), T.StructField("displayName", S),
@@ -170,9 +178,28 @@ def game_rows(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- teams
 
 def team_payloads(raw_teams: DataFrame) -> DataFrame:
-    """Raw team rows whose text is valid JSON with a team object, with the parsed ``team``."""
-    ok = raw_teams.filter(is_json("raw_data"))
-    return ok.withColumn("team", F.from_json("raw_data", TEAM)["team"]).filter(F.col("team").isNotNull())
+    """Raw team rows whose text is valid JSON with team objects: one row per team with the parsed ``team``.
+
+    A detail payload gives its one team under the raw row's team_id; a league
+    list gives every listed team under its own id.
+    """
+    doc = F.from_json("raw_data", TEAM)
+    listed = F.flatten(F.transform(
+        F.coalesce(doc["sports"], F.array()),
+        lambda sport: F.flatten(F.transform(
+            F.coalesce(sport["leagues"], F.array()),
+            lambda league: F.transform(F.coalesce(league["teams"], F.array()), lambda t: t["team"]),
+        )),
+    ))
+    ok = raw_teams.filter(is_json("raw_data")).withColumn("_doc", doc)
+    detail = ok.filter(F.col("_doc.team").isNotNull()).withColumn("team", F.col("_doc.team"))
+    league = (
+        ok.filter(F.col("_doc.team").isNull())
+        .withColumn("team", F.explode(listed.alias("_t")))
+        .filter(F.col("team").isNotNull() & F.col("team.id").isNotNull())
+        .withColumn("team_id", F.col("team.id"))
+    )
+    return detail.unionByName(league).drop("_doc")
 
 
 def team_dimension_columns() -> list[Column]:

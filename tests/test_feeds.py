@@ -301,3 +301,36 @@ def test_season_stats_load(spark, data_root, folder):
     cols = ["player_id", "season", "points_per_game", "rebounds_per_game", "assists_per_game", "collected_at"]
     got = loads.season_stats_load(spark, data_dir).toPandas()
     assert rows_of(got[cols]) == rows_of(_frame(rows, cols))
+
+
+def test_league_list_payload_gives_one_row_per_listed_team(spark):
+    from courtside.sources.feeds import team_payloads
+
+    # Made-up payloads for the test: a league list, a detail payload and an error body.
+    listing = json.dumps({"sports": [{"leagues": [{"teams": [
+        {"team": {"id": "1", "displayName": "One", "color": "aa,bb"}},
+        {"team": {"id": "2", "name": "Two"}},
+    ]}]}]})
+    detail = json.dumps({"team": {"id": "3", "displayName": "", "name": "Three", "record": "4-1"}})
+    raw = spark.createDataFrame(
+        [("r1", None, listing), ("r2", "3", detail), ("r3", "9", '{"code":404}')],
+        "id string, team_id string, raw_data string",
+    )
+    got = sorted((r["team_id"], r["team"]["id"]) for r in team_payloads(raw).collect())
+    assert got == [("1", "1"), ("2", "2"), ("3", "3")]
+
+
+def test_raw_ingest_appends_each_payload_once(spark, scratch):
+    from courtside.sources.landing import raw_ingest
+
+    landing = f"{scratch}/landing_teams"
+    # Made-up payloads for the test, one per line, including a truncated one.
+    lines = ['{"team": {"id": "7", "name": "Seven"}}', '{"team": {"id": "8"', '{"code": 500}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(landing)
+    root = f"{scratch}/raw_teams_ingest"
+    first = raw_ingest(spark, landing, root, "teams", "2025-03-01T06:00:00+00:00")
+    again = raw_ingest(spark, landing, root, "teams", "2025-03-01T06:00:00+00:00")
+    assert sorted(r["raw_data"] for r in first.collect()) == sorted(lines)
+    assert {r["team_id"] for r in first.collect()} == {"7", None}
+    assert again.count() == 0
+    assert spark.read.parquet(root).count() == 3
