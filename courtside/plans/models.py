@@ -87,13 +87,13 @@ def home_probability(scored: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str, features: Sequence[str], info: Mapping) -> None:
     model.write().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     record = json.dumps({"features": list(features), **info})
     spark.createDataFrame([(record,)], "record string").coalesce(1).write.text(f"{path}/model_info")
 
 
 def load_model(path: str) -> tuple[PipelineModel, dict]:
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     info = json.loads(spark.read.text(f"{path}/model_info").first()[0])
     return PipelineModel.load(f"{path}/pipeline"), info
 
