@@ -95,3 +95,55 @@ def test_training_join_sees_only_earlier_snapshots(spark, sf01):
         assert g["status"] == "final"
         assert r.point_diff == g["home_score"] - g["away_score"]
         assert bool(r.home_win) == (g["home_score"] > g["away_score"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_training_join_matches_day_by_day_snapshots(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    games = pq.read_table(f"{data_dir}/games.parquet").to_pylist()
+    teams = {t["team_id"] for t in pq.read_table(f"{data_dir}/teams.parquet").to_pylist()}
+    start, end = dt.date(2024, 11, 4), dt.date(2025, 3, 1)
+    scored = [g for g in games if g["status"] == "final" and g["home_score"] is not None
+              and g["away_score"] is not None]
+    sides = {}
+    for g in scored:
+        sides.setdefault(g["home_team"], []).append((g["date"], g["home_score"], g["away_score"]))
+        sides.setdefault(g["away_team"], []).append((g["date"], g["away_score"], g["home_score"]))
+
+    def snapshot(team, day):
+        if team not in teams:
+            return None
+        window = [s for s in sides.get(team, []) if day - dt.timedelta(days=30) <= s[0] <= day]
+        if not window:
+            return None
+        w = sum(1 for _, f, a in window if f > a)
+        lost = sum(1 for _, f, a in window if f < a)
+        return (w / (w + lost) if w + lost else 0.0), sum(f for _, f, _ in window) / len(window)
+
+    expected = {}
+    for g in scored:
+        if not start <= g["date"] <= end:
+            continue
+        last = min(g["date"] - dt.timedelta(days=1), end)
+        if last < start:
+            continue
+        row = {"home_advantage": 0.6}
+        day = last
+        while day >= start:
+            h, a = snapshot(g["home_team"], day), snapshot(g["away_team"], day)
+            if h and a:
+                row.update(win_percentage_diff=h[0] - a[0], points_per_game_diff=h[1] - a[1],
+                           predicted_home_score=h[1], predicted_away_score=a[1])
+                break
+            day -= dt.timedelta(days=1)
+        expected[g["game_id"]] = row
+    got = training.game_feature_training_join(spark, data_dir).toPandas().set_index("game_id")
+    assert set(got.index) == set(expected)
+    for gid, row in expected.items():
+        for name in ("home_advantage", "win_percentage_diff", "points_per_game_diff", "predicted_home_score",
+                     "predicted_away_score"):
+            value = got.loc[gid, name]
+            if name in row:
+                assert value == pytest.approx(row[name]), (gid, name)
+            else:
+                assert value != value or value is None, (gid, name)

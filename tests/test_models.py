@@ -55,9 +55,14 @@ def test_missing_feature_column_fails_scoring(spark, run):
         models.score_with(model, info, rows).collect()
 
 
-def test_spread_model_beats_the_training_mean(spark, sf01, scratch):
+@pytest.fixture(scope="module")
+def spread_scores(spark, sf01, scratch):
+    return models.train_spread_model(spark, sf01, out_dir=f"{scratch}/spread").toPandas()
+
+
+def test_spread_model_beats_the_training_mean(spark, scratch, spread_scores):
     out = f"{scratch}/spread"
-    spreads = models.train_spread_model(spark, sf01, out_dir=out).toPandas()
+    spreads = spread_scores
     rows = spark.read.parquet(f"{out}/training_set").toPandas()
     train_mean = rows[rows["split"] == "train"]["point_diff"].mean()
     test = spreads.merge(rows[["game_id", "point_diff"]], on="game_id")
@@ -94,3 +99,13 @@ def test_prediction_workflow_ranks_and_tiers(spark, sf01, run, win_scores):
     assert ((preds["predicted_winner"] == preds["home_team"]) == home).all()
     tier = preds["win_probability"].map(lambda p: "High" if p >= 0.75 else "Medium" if p >= 0.6 else "Low")
     assert (tier == preds["confidence_level"]).all()
+
+
+def test_batch_score_with_saved_models_repeats_their_scores(spark, sf01, scratch, run, win_scores, spread_scores):
+    scored = models.batch_score(spark, sf01, win_model=f"{run}/win_model", spread_model=f"{scratch}/spread/spread_model",
+                                out_dir=f"{scratch}/batch").toPandas()
+    test_p = win_scores[win_scores["split"] == "test"][["game_id", "win_probability"]]
+    assert rows_of(scored[["game_id", "win_probability"]]) == rows_of(test_p)
+    assert rows_of(scored[["game_id", "predicted_spread"]]) == rows_of(spread_scores[["game_id", "predicted_spread"]])
+    again = spark.read.parquet(f"{scratch}/batch/predictions").repartition(3).toPandas()
+    assert rows_of(again[list(scored.columns)]) == rows_of(scored)
