@@ -20,7 +20,7 @@ from courtside.functions.scalars import (
 )
 from courtside.operators.latest import latest_per_key
 from courtside.session import new_run_dir
-from courtside.sources.sinks import commit_version, read_latest, upsert_by_key, write_report
+from courtside.sources.sinks import upsert_partitions, write_report
 from courtside.sources.tables import BOX_SCORE_STATS, SCHEMAS, read_table
 
 AS_OF = "2025-03-01"
@@ -97,13 +97,13 @@ def to_long(wide: DataFrame, key: str, features, as_of, lookback_days: int) -> D
 
 
 def _store_snapshot(spark: SparkSession, batch: DataFrame, table: str, key: str, store_root: str | None, job: str):
-    root = store_root or f"{new_run_dir(spark, job)}/{table}"
-    existing = read_latest(spark, root, SCHEMAS[table])
+    """Upsert a snapshot batch into its table (partitioned by feature_date) and report what was written."""
+    run = new_run_dir(spark, job)
+    root = store_root or f"{run}/{table}"
     keys = [key, "feature_date", "feature_name", "lookback_days"]
-    stored = commit_version(upsert_by_key(existing, batch, keys), root)
+    stored = upsert_partitions(batch, root, SCHEMAS[table], keys, "feature_date", f"{run}/staged_{table}")
     counts = batch.agg(F.countDistinct(key).alias("entities"), F.count(F.lit(1)).alias("features")).first()
-    write_report(spark, f"{root}_report_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}",
-                 entities=counts["entities"], features=counts["features"])
+    write_report(spark, f"{run}/report", entities=counts["entities"], features=counts["features"])
     return stored
 
 

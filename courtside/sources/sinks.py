@@ -113,3 +113,28 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | N
             value = d if hasattr(d, "_jc") else F.lit(d)
             cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def upsert_partitions(
+    batch: DataFrame, root: str, schema: T.StructType, keys: Sequence[str], partition_col: str, staging: str,
+) -> DataFrame:
+    """Upsert ``batch`` into the table at ``root`` partitioned by ``partition_col``; returns the table.
+
+    Only the partitions the batch touches are rewritten: their stored rows
+    (found by partition pruning) are merged with the batch on ``keys``, staged
+    under ``staging`` (a fresh folder of this run), and then swapped in with a
+    dynamic partition overwrite.  Other partitions are neither read nor
+    written, so a daily job costs one day of data, not the whole history.
+    """
+    spark = batch.sparkSession
+    columns = [f.name for f in schema.fields]
+    b = batch.select(*columns)
+    if path_exists(spark, root):
+        touched = b.select(partition_col).distinct()
+        stored = spark.read.schema(schema).parquet(root).select(*columns).join(touched, partition_col, "left_semi")
+        b = upsert_by_key(stored, b, keys)
+    b.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    (spark.read.schema(schema).parquet(staging).select(*columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(root))
+    return spark.read.schema(schema).parquet(root).select(*columns)

@@ -249,3 +249,24 @@ def test_rows_are_kept_whole_with_odd_values(spark):
     scored = spark.createDataFrame(rows)
     c = evaluation.confusion(scored).first()
     assert c["rows"] == 4 and c["tp"] + c["fp"] + c["tn"] + c["fn"] == 4
+
+
+def test_snapshot_upsert_rewrites_only_touched_days(spark, scratch):
+    from courtside.sources.sinks import upsert_partitions
+    from courtside.sources.tables import SCHEMAS
+
+    schema = SCHEMAS["team_features"]
+    root = f"{scratch}/team_features_upsert"
+    d1, d2 = dt.date(2025, 2, 1), dt.date(2025, 2, 2)
+    keys = ["team_id", "feature_date", "feature_name", "lookback_days"]
+    first = spark.createDataFrame([("A", d1, "wins", 30, 1.0), ("B", d1, "wins", 30, 2.0)], schema)
+    upsert_partitions(first, root, schema, keys, "feature_date", f"{scratch}/stage1")
+    second = spark.createDataFrame([("A", d2, "wins", 30, 3.0)], schema)
+    upsert_partitions(second, root, schema, keys, "feature_date", f"{scratch}/stage2")
+    fix = spark.createDataFrame([("B", d1, "wins", 30, 5.0)], schema)
+    out = upsert_partitions(fix, root, schema, keys, "feature_date", f"{scratch}/stage3")
+    got = sorted((r["team_id"], r["feature_date"], r["feature_value"]) for r in out.collect())
+    assert got == [("A", d1, 1.0), ("A", d2, 3.0), ("B", d1, 5.0)]
+    before = sorted(map(tuple, out.collect()))
+    again = upsert_partitions(fix, root, schema, keys, "feature_date", f"{scratch}/stage4")
+    assert sorted(map(tuple, again.collect())) == before
