@@ -31,7 +31,8 @@ _POS_BITS = 33
 
 
 def group_rank(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], rank_col: str = "rank"
+    df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], rank_col: str = "rank",
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rank_col`` = 0-based position of each row within its ``groups`` in ``order``, and ``_n``.
 
@@ -40,6 +41,11 @@ def group_rank(
     per-(group, partition) count table is about as large as the number of
     groups plus partitions.  With no groups this is an exact global rank and
     the count table (one row per partition) is broadcast.
+
+    For each column ``c`` in ``running``, ``running_c`` is the sum of ``c``
+    over the group's rows up to and including this one, built the same way:
+    per-partition totals give offsets, and a window inside one sort
+    partition adds the rest.
     """
     if rank_col in ("_mid", "_part", "_pos", "_first", "_offset", "_n"):
         raise ValueError(f"rank column name {rank_col!r} is used internally")
@@ -56,13 +62,16 @@ def group_rank(
         .checkpoint(eager=True)
     )
     stats = sorted_df.groupBy(*g, "_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"),
+        *[F.sum(c).alias(f"_tot_{c}") for c in running],
     )
     within = Window.partitionBy(*g).orderBy("_part")
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
         *[F.col(c).alias(f"_g_{c}") for c in g], F.col("_part").alias("_g_part"), "_first",
-        F.coalesce(F.sum("_cnt").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*g)).alias("_n"),
+        *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in running],
     )
     if not g:
         stats = F.broadcast(stats)
@@ -70,8 +79,12 @@ def group_rank(
     for c in g:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
     out = sorted_df.join(stats, cond)
+    in_part = Window.partitionBy(*g, "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    for c in running:
+        out = out.withColumn(f"running_{c}", F.col(f"_off_{c}") + F.sum(c).over(in_part))
     return out.withColumn(rank_col, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
-        "_part", "_pos", "_first", "_offset", "_g_part", *[f"_g_{c}" for c in g]
+        "_part", "_pos", "_first", "_offset", "_g_part", *[f"_g_{c}" for c in g],
+        *[f"_off_{c}" for c in running],
     )
 
 

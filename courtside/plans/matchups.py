@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.plans.features import scored_games
+from courtside.operators.ranking import group_rank
+from courtside.plans.features import scored_games, team_games
 from courtside.sources.tables import read_table
 
 
@@ -70,3 +71,55 @@ FROM s g LEFT JOIN s p
  AND p.date < g.date
 GROUP BY g.game_id, g.date, g.home_team, g.away_team
 """
+
+
+def rolling_form_before(games: DataFrame, n: int = 5) -> DataFrame:
+    """Per team and scored game: win rate and mean margin over the team's previous ``n`` scored games.
+
+    Each side's exact position in its team's history and running totals come
+    from ``group_rank`` (a busy team is split over sort partitions); the
+    totals of the previous ``n`` games are a difference of two running
+    totals, read with one join on (team, position - n).
+    """
+    sides = team_games(scored_games(games)).select(
+        "team_id", "game_id", "date",
+        (F.col("team_score") > F.col("opponent_score")).cast("long").alias("won"),
+        (F.col("team_score") - F.col("opponent_score")).cast("long").alias("margin"),
+    )
+    ranked = group_rank(sides, ["team_id"], ["date", "game_id"], "_seq", running=["won", "margin"]).select(
+        "team_id", "game_id", "date", "_seq",
+        (F.col("running_won") - F.col("won")).alias("_won_before"),
+        (F.col("running_margin") - F.col("margin")).alias("_margin_before"),
+    )
+    back = ranked.select(
+        "team_id", (F.col("_seq") + n).alias("_seq"),
+        F.col("_won_before").alias("_won_back"), F.col("_margin_before").alias("_margin_back"),
+    )
+    joined = ranked.join(back, ["team_id", "_seq"], "left")
+    played = F.least(F.col("_seq"), F.lit(n))
+    won = F.col("_won_before") - F.coalesce("_won_back", F.lit(0))
+    margin = F.col("_margin_before") - F.coalesce("_margin_back", F.lit(0))
+    return joined.select(
+        "team_id", "game_id", "date", played.cast("int").alias("games_before"),
+        F.when(played > 0, won / played).alias("win_rate"),
+        F.when(played > 0, margin / played).alias("margin_mean"),
+    )
+
+
+def rolling_team_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every team and final game, its win rate and mean margin over its previous five final games."""
+    return rolling_form_before(read_table(spark, data_dir, "games"), n)
+
+
+ROLLING_TEAM_FORM_SQL = """
+WITH s AS (
+  SELECT game_id, date, home_team AS team_id, home_score - away_score AS m FROM games
+  WHERE status = 'final' AND home_score IS NOT NULL AND away_score IS NOT NULL
+  UNION ALL
+  SELECT game_id, date, away_team, away_score - home_score FROM games
+  WHERE status = 'final' AND home_score IS NOT NULL AND away_score IS NOT NULL)
+SELECT team_id, game_id, date, count(m) OVER w::INT AS games_before,
+       (count(m) FILTER (WHERE m > 0) OVER w)::DOUBLE / nullif(count(m) OVER w, 0) AS win_rate,
+       sum(m) OVER w / nullif(count(m) OVER w, 0) AS margin_mean
+FROM s WINDOW w AS (PARTITION BY team_id ORDER BY date, game_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""

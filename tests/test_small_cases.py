@@ -270,3 +270,15 @@ def test_snapshot_upsert_rewrites_only_touched_days(spark, scratch):
     before = sorted(map(tuple, out.collect()))
     again = upsert_partitions(fix, root, schema, keys, "feature_date", f"{scratch}/stage4")
     assert sorted(map(tuple, again.collect())) == before
+
+
+def test_running_sums_cross_sort_partitions(spark):
+    rows = [("hot", i, i % 7) for i in range(400)] + [("cold", i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, v int, x long").repartition(5)
+    ranked = group_rank(df, ["g"], ["v"], "r", running=["x"])
+    got = {(r["g"], r["v"]): r["running_x"] for r in ranked.collect()}
+    total = 0
+    for i in range(400):
+        total += i % 7
+        assert got[("hot", i)] == total
+    assert got[("cold", 2)] == 3
