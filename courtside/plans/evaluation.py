@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import DEFAULT_TIERS, confidence_tier, home_pick
@@ -558,3 +558,53 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "brier", "calibration_error", "reliability", "resolution",
         )
     )
+
+
+# --------------------------------------------------------------------------- drift
+
+def degradation_alerts(
+    predictions: DataFrame, games: DataFrame, window_days: int = 30, drop: float = 0.05, min_games: int = 10,
+) -> DataFrame:
+    """Per model version and game day: trailing accuracy over ``window_days`` against the overall accuracy.
+
+    Accuracy picks home at p >= 0.5 as in the holdout report.  Rows are first
+    reduced to one per (model version, day), so the trailing window runs over
+    days, not over every graded game.  ``alert`` is set when the window holds
+    at least ``min_games`` games and its accuracy is more than ``drop`` below
+    the model version's accuracy over all its graded games.
+    """
+    g = list(MODEL)
+    dated = games.select("game_id", "date")
+    scored = scored_set(predictions, games).join(dated, "game_id")
+    hit = (home_pick("p", inclusive=True) == (F.col("y") == 1)).cast("long")
+    per_day = scored.groupBy(*g, "date").agg(F.count(F.lit(1)).alias("_n"), F.sum(hit).alias("_hit"))
+    overall = per_day.groupBy(*g).agg((F.sum("_hit") / F.sum("_n")).alias("overall_accuracy"))
+    trailing = Window.partitionBy(*g).orderBy(F.unix_date("date")).rangeBetween(-(window_days - 1), 0)
+    rolled = per_day.select(
+        *g, "date", F.sum("_n").over(trailing).alias("window_games"),
+        (F.sum("_hit").over(trailing) / F.sum("_n").over(trailing)).alias("window_accuracy"),
+    ).join(overall, g)
+    alert = (F.col("window_games") >= min_games) & (F.col("window_accuracy") < F.col("overall_accuracy") - drop)
+    return rolled.select(*g, "date", "window_games", "window_accuracy", "overall_accuracy", alert.alias("alert"))
+
+
+def degradation_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and game day: 30-day trailing accuracy, overall accuracy and a degradation flag."""
+    return degradation_alerts(read_table(spark, data_dir, "game_predictions"), read_table(spark, data_dir, "games"))
+
+
+DEGRADATION_ALERT_SQL = SCORED_SET_SQL + """
+, d AS (
+  SELECT s.model_name, s.model_version, g.date, count(*) AS n,
+         count(*) FILTER (WHERE (p >= 0.5) = (y = 1)) AS hit
+  FROM scored s JOIN games g USING (game_id) GROUP BY ALL),
+o AS (SELECT model_name, model_version, sum(hit)::DOUBLE / sum(n) AS overall_accuracy FROM d GROUP BY ALL),
+w AS (
+  SELECT a.model_name, a.model_version, a.date, sum(b.n) AS window_games, sum(b.hit)::DOUBLE / sum(b.n) AS window_accuracy
+  FROM d a JOIN d b ON a.model_name = b.model_name AND a.model_version = b.model_version
+   AND b.date BETWEEN a.date - 29 AND a.date
+  GROUP BY ALL)
+SELECT w.*, o.overall_accuracy,
+       w.window_games >= 10 AND w.window_accuracy < o.overall_accuracy - 0.05 AS alert
+FROM w JOIN o USING (model_name, model_version)
+"""
