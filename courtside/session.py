@@ -42,6 +42,8 @@ def get_session(
         # min / max / count answered from Parquet footers where possible (next store id, row counts)
         "spark.sql.parquet.aggregatePushdown": "true",
         "spark.ui.enabled": "false",
+        # checkpoint files of a frame are removed once the frame is no longer referenced
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
