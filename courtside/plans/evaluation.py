@@ -54,7 +54,10 @@ def _load(spark: SparkSession, data_dir: str, value: str = "win_probability") ->
 
 # --------------------------------------------------------------------------- confusion
 
-def confusion(scored: DataFrame, groups: Sequence[str] = MODEL, threshold: float = 0.5) -> DataFrame:
+def confusion(
+    scored: DataFrame, groups: Sequence[str] = MODEL, threshold: float = 0.5, extra: Sequence = (),
+) -> DataFrame:
+    """Per group: rows, tp, fp, tn, fn and accuracy at p > threshold (plus any ``extra`` aggregates)."""
     pick, actual = F.col("p") > threshold, F.col("y") > threshold
     return scored.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -62,6 +65,7 @@ def confusion(scored: DataFrame, groups: Sequence[str] = MODEL, threshold: float
         F.count_if(pick & ~actual).alias("fp"),
         F.count_if(~pick & ~actual).alias("tn"),
         F.count_if(~pick & actual).alias("fn"),
+        *extra,
     ).withColumn("accuracy", (F.col("tp") + F.col("tn")) / F.col("rows"))
 
 
@@ -150,8 +154,8 @@ FROM spreads GROUP BY model_name, model_version
 
 # --------------------------------------------------------------------------- precision / recall
 
-def precision_recall_of(scored: DataFrame, groups: Sequence[str] = MODEL) -> DataFrame:
-    c = confusion(scored, groups)
+def precision_recall_of(scored: DataFrame, groups: Sequence[str] = MODEL, extra: Sequence = ()) -> DataFrame:
+    c = confusion(scored, groups, extra=extra)
     both = (F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0)
     prec = F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")), F.lit(0.0))
@@ -219,8 +223,11 @@ def _rescaled(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def calibration_table(scored: DataFrame, groups: Sequence[str] = MODEL, n_bins: int = N_BINS) -> DataFrame:
     """One row per group and bin 0..n_bins-1 (empty bins filled), over rescaled probabilities."""
-    g = list(groups)
-    rs = _rescaled(scored, g).filter(F.col("q").isNotNull())
+    return _bins_of_rescaled(_rescaled(scored, list(groups)), list(groups), n_bins)
+
+
+def _bins_of_rescaled(rescaled: DataFrame, g: list[str], n_bins: int) -> DataFrame:
+    rs = rescaled.filter(F.col("q").isNotNull())
     binned = rs.withColumn("bin", F.least(F.floor(F.col("q") * n_bins), F.lit(n_bins - 1)).cast("int"))
     per_bin = binned.groupBy(*g, "bin").agg(
         F.avg("q").alias("_mp"), F.avg("y").alias("_fp"), F.count(F.lit(1)).alias("_cnt")
@@ -251,7 +258,7 @@ def calibration_metrics(scored: DataFrame, groups: Sequence[str] = MODEL, n_bins
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("q") - F.col("y")) * (F.col("q") - F.col("y"))).alias("brier"),
     )
-    bins = calibration_table(scored, g, n_bins)
+    bins = _bins_of_rescaled(rs, g, n_bins)
     w = F.col("count") / F.col("_rows")
     gap = F.col("mean_predicted") - F.col("fraction_positive")
     parts = bins.groupBy(*g).agg(
@@ -546,12 +553,12 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _load(spark, data_dir).persist()
     g = list(MODEL)
     err = F.col("p") - F.col("y")
-    pr = precision_recall_of(scored).select(*g, "rows", "accuracy", "tp", "fp", "tn", "fn", "precision", "recall")
-    errors = scored.groupBy(*g).agg(F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"))
+    # Confusion counts and errors come from one aggregate.
+    pr = precision_recall_of(scored, g, extra=[F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae")])
     auc = exact_auc(scored, g, "p", "y").select(*g, "auc")
     cal = calibration_metrics(scored).drop("rows")
     return (
-        pr.join(errors, g).join(auc, g, "left").join(cal, g, "left")
+        pr.join(auc, g, "left").join(cal, g, "left")
         .select(
             *g, F.col("rows").alias("samples"), "accuracy", "tp", "fp", "tn", "fn",
             "mse", F.sqrt("mse").alias("rmse"), "mae", "precision", "recall", "auc",
