@@ -3,7 +3,7 @@
 The store is a Parquet dataset partitioned by (feature_name,
 feature_version, entity_type).  Appends add files; replacing a feature drops
 exactly its partitions (dynamic partition overwrite), which is the store's
-replace-mode contract: every row of that name, version and entity type goes,
+replace-mode rule: every row of that name, version and entity type goes,
 including entities absent from the new batch.
 
 Reads are whole-table jobs rather than per-entity lookups.  The as-of read
