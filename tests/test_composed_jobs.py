@@ -147,3 +147,26 @@ def test_training_join_matches_day_by_day_snapshots(spark, data_root, folder):
                 assert value == pytest.approx(row[name]), (gid, name)
             else:
                 assert value != value or value is None, (gid, name)
+
+
+def test_custom_features_store_consistent_values(spark, sf01, scratch):
+    from courtside.plans import custom
+
+    added = custom.custom_features(spark, sf01, store_root=f"{scratch}/custom_store/feature_values").toPandas()
+    before = pq.read_table(f"{sf01}/feature_values.parquet").to_pandas()
+    assert added["id"].min() > before["id"].max() and added["id"].is_unique
+    wide = added.pivot(index="entity_id", columns="feature_name", values="value").astype(float)
+    net = features.net_rating(spark, sf01).toPandas().set_index("team_id")
+    for team, row in wide.iterrows():
+        assert row["net_rating"] == pytest.approx(net.loc[team, "net_rating"])
+        assert row["net_rating"] == pytest.approx(row["points_per_game"] - row["team_defensive_rating"])
+        total = row["wins"] + row["losses"]
+        assert row["win_percentage"] == pytest.approx(row["wins"] / total if total else 0.0)
+    stored = before[(before.feature_name == "net_rating") & (before.entity_type == "team")
+                    & (before.feature_version == "1.0.0")].sort_values(["timestamp", "id"])
+    newest = stored.groupby("entity_id").tail(1).set_index("entity_id")["value"]
+    assert wide["net_rating_change"].notna().any()
+    for team, row in wide.iterrows():
+        prior = pd.to_numeric(newest.get(team), errors="coerce") if team in newest.index else float("nan")
+        if prior == prior and "net_rating_change" in row and row["net_rating_change"] == row["net_rating_change"]:
+            assert row["net_rating_change"] == pytest.approx(row["net_rating"] - prior)
