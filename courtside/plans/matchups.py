@@ -123,3 +123,59 @@ SELECT team_id, game_id, date, count(m) OVER w::INT AS games_before,
        sum(m) OVER w / nullif(count(m) OVER w, 0) AS margin_mean
 FROM s WINDOW w AS (PARTITION BY team_id ORDER BY date, game_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 """
+
+
+def opponent_adjusted_form_before(games: DataFrame, n: int = 5) -> DataFrame:
+    """Per team and scored game: mean opponent-adjusted margin over the team's previous ``n`` scored games.
+
+    A game's adjusted margin is the team's margin plus the opponent's mean
+    margin over the opponent's previous ``n`` games at that time (0 when the
+    opponent has none), so a narrow loss to a team in form counts better than
+    a narrow loss to a team out of form.  Both rolling steps use exact
+    per-team positions and running totals, never a window over a team's
+    whole history.
+    """
+    sides = team_games(scored_games(games)).select(
+        "team_id", "opponent_id", "game_id", "date",
+        (F.col("team_score") - F.col("opponent_score")).cast("double").alias("margin"),
+    )
+    opponent_form = rolling_form_before(games, n).select(
+        F.col("team_id").alias("opponent_id"), "game_id", F.col("margin_mean").alias("_opp_form")
+    )
+    adjusted = sides.join(opponent_form, ["opponent_id", "game_id"], "left").select(
+        "team_id", "game_id", "date", (F.col("margin") + F.coalesce("_opp_form", F.lit(0.0))).alias("adjusted"),
+    )
+    ranked = group_rank(adjusted, ["team_id"], ["date", "game_id"], "_seq", running=["adjusted"]).select(
+        "team_id", "game_id", "date", "_seq", (F.col("running_adjusted") - F.col("adjusted")).alias("_before"),
+    )
+    back = ranked.select("team_id", (F.col("_seq") + n).alias("_seq"), F.col("_before").alias("_back"))
+    played = F.least(F.col("_seq"), F.lit(n))
+    total = F.col("_before") - F.coalesce("_back", F.lit(0.0))
+    return ranked.join(back, ["team_id", "_seq"], "left").select(
+        "team_id", "game_id", "date", played.cast("int").alias("games_before"),
+        F.when(played > 0, total / played).alias("adjusted_margin_mean"),
+    )
+
+
+def opponent_adjusted_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every team and final game, its opponent-adjusted mean margin over its previous five final games."""
+    return opponent_adjusted_form_before(read_table(spark, data_dir, "games"), n)
+
+
+OPPONENT_ADJUSTED_FORM_SQL = """
+WITH s AS (
+  SELECT game_id, date, home_team AS team_id, away_team AS opponent_id, (home_score - away_score)::DOUBLE AS m
+  FROM games WHERE status = 'final' AND home_score IS NOT NULL AND away_score IS NOT NULL
+  UNION ALL
+  SELECT game_id, date, away_team, home_team, (away_score - home_score)::DOUBLE FROM games
+  WHERE status = 'final' AND home_score IS NOT NULL AND away_score IS NOT NULL),
+f AS (
+  SELECT team_id, game_id, avg(m) OVER (PARTITION BY team_id ORDER BY date, game_id
+                                        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS form
+  FROM s),
+a AS (
+  SELECT s.team_id, s.game_id, s.date, s.m + coalesce(f.form, 0.0) AS adj
+  FROM s LEFT JOIN f ON f.team_id = s.opponent_id AND f.game_id = s.game_id)
+SELECT team_id, game_id, date, count(adj) OVER w::INT AS games_before, avg(adj) OVER w AS adjusted_margin_mean
+FROM a WINDOW w AS (PARTITION BY team_id ORDER BY date, game_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
