@@ -615,3 +615,64 @@ SELECT w.*, o.overall_accuracy,
        w.window_games >= 10 AND w.window_accuracy < o.overall_accuracy - 0.05 AS alert
 FROM w JOIN o USING (model_name, model_version)
 """
+
+
+# --------------------------------------------------------------------------- subsets
+
+def subset_accuracy(predictions: DataFrame, games: DataFrame) -> DataFrame:
+    """Per model version and game subset: rows and accuracy at p > 0.5.
+
+    Subsets: all games; conference or non_conference; tournament (a
+    tournament name is set) or regular; neutral or home_site; early or late
+    (before or from the midpoint of the season's first and last game dates).
+    Each scored row is expanded to its five subset labels and counted in one
+    grouped aggregate; the season midpoints are one row per season.
+    """
+    g = list(MODEL)
+    seasons = games.groupBy("season").agg(
+        F.date_add(F.min("date"), (F.datediff(F.max("date"), F.min("date")) / 2).cast("int")).alias("_mid")
+    )
+    attrs = games.select("game_id", "season", "date", "tournament_name", "neutral_site").join(seasons, "season")
+    scored = scored_set(predictions, games).drop("season").join(attrs, "game_id")
+    labels = F.array(
+        F.struct(F.lit("all").alias("subset"), F.lit("all").alias("value")),
+        F.struct(F.lit("conference").alias("subset"),
+                 F.when(F.col("conference_game"), "conference").otherwise("non_conference").alias("value")),
+        F.struct(F.lit("tournament").alias("subset"),
+                 F.when(F.col("tournament_name").isNotNull(), "tournament").otherwise("regular").alias("value")),
+        F.struct(F.lit("site").alias("subset"),
+                 F.when(F.col("neutral_site"), "neutral").otherwise("home_site").alias("value")),
+        F.struct(F.lit("phase").alias("subset"),
+                 F.when(F.col("date") < F.col("_mid"), "early").otherwise("late").alias("value")),
+    )
+    hit = ((F.col("p") > 0.5) == (F.col("y") == 1)).cast("double")
+    return (
+        scored.select(*g, hit.alias("_hit"), F.inline(labels))
+        .groupBy(*g, "subset", "value")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("_hit").alias("accuracy"))
+    )
+
+
+def accuracy_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version: accuracy on all games and on conference, tournament, site and season-phase subsets."""
+    return subset_accuracy(read_table(spark, data_dir, "game_predictions"), read_table(spark, data_dir, "games"))
+
+
+ACCURACY_BY_SUBSET_SQL = SCORED_SET_SQL + """
+, mids AS (
+  SELECT season, min(date) + ((max(date) - min(date)) // 2)::INT AS mid FROM games GROUP BY season),
+a AS (
+  SELECT s.model_name, s.model_version, CASE WHEN (s.p > 0.5) = (s.y = 1) THEN 1.0 ELSE 0.0 END AS hit,
+         g.conference_game, g.tournament_name, g.neutral_site, g.date < m.mid AS early
+  FROM scored s JOIN games g USING (game_id) JOIN mids m ON m.season = g.season),
+l AS (
+  SELECT model_name, model_version, hit, 'all' AS subset, 'all' AS value FROM a
+  UNION ALL SELECT model_name, model_version, hit, 'conference',
+         CASE WHEN conference_game THEN 'conference' ELSE 'non_conference' END FROM a
+  UNION ALL SELECT model_name, model_version, hit, 'tournament',
+         CASE WHEN tournament_name IS NOT NULL THEN 'tournament' ELSE 'regular' END FROM a
+  UNION ALL SELECT model_name, model_version, hit, 'site', CASE WHEN neutral_site THEN 'neutral' ELSE 'home_site' END FROM a
+  UNION ALL SELECT model_name, model_version, hit, 'phase', CASE WHEN early THEN 'early' ELSE 'late' END FROM a)
+SELECT model_name, model_version, subset, value, count(*) AS rows, avg(hit) AS accuracy
+FROM l GROUP BY ALL
+"""
