@@ -230,7 +230,9 @@ def _bins_of_rescaled(rescaled: DataFrame, g: list[str], n_bins: int) -> DataFra
     rs = rescaled.filter(F.col("q").isNotNull())
     binned = rs.withColumn("bin", F.least(F.floor(F.col("q") * n_bins), F.lit(n_bins - 1)).cast("int"))
     per_bin = binned.groupBy(*g, "bin").agg(
-        F.avg("q").alias("_mp"), F.avg("y").alias("_fp"), F.count(F.lit(1)).alias("_cnt")
+        # Summed as decimals, so the bin mean does not depend on the order rows are added in.
+        F.avg(F.col("q").cast("decimal(38,18)")).cast("double").alias("_mp"),
+        F.avg("y").alias("_fp"), F.count(F.lit(1)).alias("_cnt")
     )
     overall = rs.groupBy(*g).agg(F.avg("y").alias("_ybar"), F.count(F.lit(1)).alias("_rows"))
     grid = overall.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
@@ -289,7 +291,7 @@ rs AS (
   FROM scored s JOIN st USING (model_name, model_version)),
 pb AS (
   SELECT model_name, model_version, least(floor(q * 10), 9)::INT AS bin,
-         avg(q) AS mp, avg(y) AS fp, count(*) AS cnt
+         avg(q::DECIMAL(38, 18))::DOUBLE AS mp, avg(y) AS fp, count(*) AS cnt
   FROM rs WHERE q IS NOT NULL GROUP BY ALL),
 grid AS (
   SELECT DISTINCT model_name, model_version, ybar, n, b.bin
