@@ -52,8 +52,11 @@ def init_store(spark: SparkSession, data_dir: str, store_root: str | None = None
     """A store seeded once from the data folder's feature_values (the data folder itself stays read-only)."""
     root = store_root or f"{new_run_dir(spark, 'feature_store')}/feature_values"
     if not path_exists(spark, root):
+        # Sorted inside each task rather than shuffled by partition value: one
+        # feature can hold a large share of the store, and a shuffle by the
+        # partition columns would hand all of it to one writer.
         (read_table(spark, data_dir, "feature_values")
-         .repartition(*STORE_PARTITIONS)
+         .sortWithinPartitions(*STORE_PARTITIONS, "entity_id", "timestamp")
          .write.partitionBy(*STORE_PARTITIONS).parquet(root))
     return root
 
