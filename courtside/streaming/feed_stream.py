@@ -2,18 +2,22 @@
 
 The raw scoreboard table is read as a file stream.  Each micro-batch is
 parsed exactly like the batch load (``plans.loads.game_feed_load``):
-rejected payloads and events go to a quarantine folder, and valid events are
-folded into a *feed state* table that holds, per game_id, the newest feed
-event seen so far together with its ordering key (collected_at, raw id,
-event position).  Because the fold keeps the greatest key, the order in
-which payloads arrive does not matter: a late correction replaces an earlier
-score, and an old payload that arrives late changes nothing.  Nothing is ever
+rejected payloads and events go to a quarantine folder, and the batch's
+valid events are reduced to the newest event per game_id, kept with its
+ordering key (collected_at, raw id, event position), and written as that
+batch's delta of the *feed state*.  A batch therefore costs work in
+proportion to its own payloads, not to everything seen before.
+
+The feed state is the newest row per game_id over all committed deltas.
+Because that choice keeps the greatest ordering key, the order in which
+payloads arrive does not matter: a late correction replaces an earlier score,
+and an old payload that arrives late changes nothing.  Nothing is ever
 dropped for being late, so the query has no watermark.
 
 Restarts: the stream checkpoint records which files were processed.  Every
-batch writes its outputs under its own batch id and reads the state of the
-batch before it, so a batch that is run again after a failure rewrites the
-same outputs instead of adding to them.
+batch writes its outputs under its own batch id, and a delta only counts
+once Spark has committed it, so a batch that is run again after a failure
+rewrites the same outputs instead of adding to them.
 
 The games table is the stored games with the feed state merged over it by
 game_id; it is committed after the stream has caught up.
@@ -39,44 +43,35 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Feed state written by the newest committed batch before ``batch_id``, if any."""
+def _committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of committed batch deltas under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return None
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            number = int(name.split("=", 1)[1])
-            if number < batch_id:
-                done.append(number)
-    if not done:
-        return None
-    return spark.read.parquet(_batch_folder(root, max(done)))
+        return []
+    return sorted(
+        f"{root}/{st.getPath().getName()}" for st in fs.listStatus(p)
+        if st.getPath().getName().startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    )
 
 
 def fold_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    """Quarantine a batch's rejects and fold its valid events into the feed state (idempotent)."""
+    """Quarantine a batch's rejects and write its newest event per game as a state delta (idempotent)."""
     events = scoreboard_events(batch).persist()
     quarantine_rows(events).write.mode("overwrite").parquet(_batch_folder(f"{out}/quarantine", batch_id))
-    rows = game_rows(events).select(*STATE_COLUMNS)
-    previous = _state_before(spark, f"{out}/feed_state", batch_id)
-    if previous is not None:
-        rows = previous.select(*STATE_COLUMNS).unionByName(rows)
-    state = latest_per_key(rows, ["game_id"], FEED_ORDER)
-    state.write.mode("overwrite").parquet(_batch_folder(f"{out}/feed_state", batch_id))
+    delta = latest_per_key(game_rows(events).select(*STATE_COLUMNS), ["game_id"], FEED_ORDER)
+    delta.write.mode("overwrite").parquet(_batch_folder(f"{out}/feed_state", batch_id))
     events.unpersist()
 
 
 def feed_state(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed feed state (one row per game_id seen in the feed)."""
-    latest = _state_before(spark, f"{out}/feed_state", 1 << 62)
-    if latest is None:
+    """The newest feed row per game_id over every committed batch delta."""
+    deltas = _committed_batches(spark, f"{out}/feed_state")
+    if not deltas:
         return spark.createDataFrame([], SCHEMAS["games"]).select(
             *GAME_COLUMNS, F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("int").alias("event_index")
         )
-    return latest
+    rows = spark.read.parquet(*deltas).select(*STATE_COLUMNS)
+    return latest_per_key(rows, ["game_id"], FEED_ORDER)
 
 
 def start_feed_stream(
