@@ -282,3 +282,31 @@ def test_running_sums_cross_sort_partitions(spark):
         total += i % 7
         assert got[("hot", i)] == total
     assert got[("cold", 2)] == 3
+
+
+def test_degradation_alert_fires_on_a_bad_month(spark):
+    games, preds = [], []
+    for i in range(60):
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=i)
+        games.append((f"g{i}", "H", "A", day, 80, 70, "final"))
+        # right for the first 40 days, wrong for the last 20
+        preds.append((i, "m", "1", f"g{i}", "H", "A", 0.9 if i < 40 else 0.1, None, day,
+                      dt.datetime(2025, 1, 1, tzinfo=UTC)))
+    g = _games(spark, games).withColumn("season", F.lit(2025)).withColumn("conference_game", F.lit(False))
+    p = spark.createDataFrame(preds, "prediction_id long, model_name string, model_version string, game_id string, "
+                                     "home_team string, away_team string, win_probability double, "
+                                     "predicted_spread double, prediction_date date, created_at timestamp")
+    out = {r["date"]: r for r in evaluation.degradation_alerts(p, g).collect()}
+    assert out[dt.date(2025, 1, 30)]["window_accuracy"] == pytest.approx(1.0)
+    assert not out[dt.date(2025, 1, 30)]["alert"]
+    last = out[dt.date(2025, 3, 1)]
+    assert last["window_games"] == 30 and last["window_accuracy"] == pytest.approx(10 / 30)
+    assert last["overall_accuracy"] == pytest.approx(40 / 60) and last["alert"]
+
+
+def test_subset_rows_add_up_to_all_games(spark, sf01):
+    out = evaluation.accuracy_by_subset(spark, sf01).toPandas()
+    for (model, version), part in out.groupby(["model_name", "model_version"]):
+        total = part[part["subset"] == "all"]["rows"].iloc[0]
+        for subset, rows in part[part["subset"] != "all"].groupby("subset")["rows"].sum().items():
+            assert rows == total, (model, version, subset)
