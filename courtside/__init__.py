@@ -6,10 +6,10 @@ training sets and splits, MLlib models, and graded predictions.
 
 Layout:
 
-* ``sources``   - table catalog (explicit schemas), feed parsing, sinks
+* ``sources``   - table catalog (explicit schemas), feed parsing, payload landing, sinks
 * ``functions`` - scalar column expressions (tiers, formats, decoders)
 * ``operators`` - reusable DataFrame operators (latest row per key, exact
-  global ranks, as-of lookups, exact AUC)
+  group ranks and running totals, exact AUC, size-checked broadcast joins)
 * ``plans``     - the jobs themselves, one function per job
 * ``streaming`` - incremental feed loading with Structured Streaming
 """
