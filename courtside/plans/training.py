@@ -95,7 +95,8 @@ def build_training_set(
         heuristic_spread("home_points_per_game", "away_points_per_game").alias("predicted_point_diff"),
     ).withColumn("home_win_probability", logistic_probability("predicted_point_diff"))
     ranked = global_rank(rows.withColumn("_h", md5_order(seed, "game_id")), ["_h", "game_id"], "_r")
-    return assign_split(ranked, ratios, rank_col="_r").drop("_h", "_r", "_n")
+    # Split by game: ratios need only sum to 1 within 0.01.
+    return assign_split(ranked, ratios, rank_col="_r", tolerance=0.01).drop("_h", "_r", "_n")
 
 
 def write_training_set(df: DataFrame, path: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
