@@ -94,13 +94,6 @@ def upsert_by_key(
     return existing.join(b.select(*keys), list(keys), "left_anti").unionByName(b)
 
 
-def replace_groups(existing: DataFrame, batch: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Drop every existing row of each group present in ``batch``, then add the batch."""
-    b = batch.select(*existing.columns)
-    groups = b.select(*group_cols).distinct()
-    return existing.join(groups, list(group_cols), "left_anti").unionByName(b)
-
-
 def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: missing columns take their declared default (else null)."""
     defaults = defaults or {}
