@@ -108,8 +108,8 @@ def write_training_set(df: DataFrame, path: str, features: Sequence[str] = MODEL
         F.col("game_id").alias("game_id", metadata={"feature_columns": feats}),
     )
     tagged.write.mode("errorifexists").partitionBy("split").parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).select(*df.columns)
+    # Read back with the written schema, so empty sets (no split folders) read as empty frames.
+    return df.sparkSession.read.schema(tagged.schema).parquet(path).select(*df.columns)
 
 
 def stored_feature_list(df: DataFrame) -> list[str]:

@@ -109,3 +109,15 @@ def test_batch_score_with_saved_models_repeats_their_scores(spark, sf01, scratch
     assert rows_of(scored[["game_id", "predicted_spread"]]) == rows_of(spread_scores[["game_id", "predicted_spread"]])
     again = spark.read.parquet(f"{scratch}/batch/predictions").repartition(3).toPandas()
     assert rows_of(again[list(scored.columns)]) == rows_of(scored)
+
+
+def test_empty_training_input_writes_empty_sets(spark, sf01):
+    rows = training.training_set_build(spark, sf01, as_of="2000-01-01")
+    assert rows.count() == 0
+    assert training.stored_feature_list(rows) == list(training.MODEL_FEATURES)
+
+
+def test_no_upcoming_games_is_a_successful_empty_run(spark, sf01, run, win_scores):
+    preds = models.prediction_workflow(spark, sf01, as_of="2030-01-01", model_path=f"{run}/win_model",
+                                       out_dir=f"{run}/none_upcoming")
+    assert preds.count() == 0
