@@ -137,12 +137,28 @@ def feature_store_replace(
     spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_days: int = LOOKBACK_DAYS,
     store_root: str | None = None,
 ) -> DataFrame:
-    """Replace-mode store of the team snapshot; returns the whole store after the job."""
-    root = init_store(spark, data_dir, store_root)
-    batch = _team_snapshot_batch(spark, data_dir, read_store(spark, root), as_of, lookback_days)
+    """Replace-mode store of the team snapshot; returns the whole store after the job.
+
+    With a ``store_root`` only the affected (name, version, entity type)
+    partitions are overwritten.  Without one, the data folder stays read-only
+    and the new store is written once to a fresh folder of this run: every
+    stored row outside the affected groups, plus the batch.
+    """
     run = new_run_dir(spark, "feature_store_replace")
+    base = read_store(spark, init_store(spark, data_dir, store_root)) if store_root is not None else \
+        read_table(spark, data_dir, "feature_values").select(*STORE_COLUMNS)
+    batch = _team_snapshot_batch(spark, data_dir, base, as_of, lookback_days)
     batch.write.parquet(f"{run}/batch")
-    replace_in_store(spark.read.schema(SCHEMAS["feature_values"]).parquet(f"{run}/batch"), root)
+    written = spark.read.schema(SCHEMAS["feature_values"]).parquet(f"{run}/batch").select(*STORE_COLUMNS)
+    if store_root is not None:
+        replace_in_store(written, store_root)
+        return read_store(spark, store_root)
+    groups = written.select(*STORE_PARTITIONS).distinct()
+    kept = base.join(groups, list(STORE_PARTITIONS), "left_anti").select(*STORE_COLUMNS)
+    root = f"{run}/feature_values"
+    (kept.unionByName(written)
+     .sortWithinPartitions(*STORE_PARTITIONS, "entity_id", "timestamp")
+     .write.partitionBy(*STORE_PARTITIONS).parquet(root))
     return read_store(spark, root)
 
 

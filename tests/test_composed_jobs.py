@@ -170,3 +170,10 @@ def test_custom_features_store_consistent_values(spark, sf01, scratch):
         prior = pd.to_numeric(newest.get(team), errors="coerce") if team in newest.index else float("nan")
         if prior == prior and "net_rating_change" in row and row["net_rating_change"] == row["net_rating_change"]:
             assert row["net_rating_change"] == pytest.approx(row["net_rating"] - prior)
+
+
+def test_feature_store_replace_without_a_store_root_gives_the_same_store(spark, sf01, scratch):
+    cols = ["id", "feature_name", "entity_id", "entity_type", "timestamp", "value", "feature_version"]
+    fresh = store.feature_store_replace(spark, sf01).toPandas()
+    rooted = store.feature_store_replace(spark, sf01, store_root=f"{scratch}/replace_again/feature_values").toPandas()
+    assert rows_of(fresh[cols]) == rows_of(rooted[cols])
