@@ -22,7 +22,7 @@ from courtside.sources.feeds import (
     game_rows, quarantine_rows, record_counts, roster_payloads, roster_players, scoreboard_events,
     season_stat_payloads, season_stat_values, team_dimension_columns, team_payloads,
 )
-from courtside.sources.sinks import commit_version, upsert_by_key, write_table
+from courtside.sources.sinks import commit_version, path_exists, upsert_by_key, write_table
 from courtside.sources.tables import read_table
 
 GAME_COLUMNS = ("game_id", "home_team", "away_team", "date", "home_score", "away_score", "status", "venue",
@@ -41,14 +41,35 @@ def merge_games(games: DataFrame, feed: DataFrame) -> DataFrame:
     return upsert_by_key(games.select(*GAME_COLUMNS), feed.select(*GAME_COLUMNS), ["game_id"])
 
 
+def append_new_raw(spark: SparkSession, raw: DataFrame, raw_root: str, staging: str) -> DataFrame:
+    """Append raw rows whose id is not yet stored at ``raw_root``; returns the rows added.
+
+    Raw ids are unique, so loading the same payloads again adds nothing.  The
+    new rows are staged in a fresh folder first, so the table is never read
+    and appended to by the same job.
+    """
+    new = raw
+    if path_exists(spark, raw_root):
+        new = raw.join(spark.read.schema(raw.schema).parquet(raw_root).select("id"), "id", "left_anti")
+    new.write.mode("errorifexists").parquet(staging)
+    added = spark.read.schema(raw.schema).parquet(staging)
+    added.write.mode("append").parquet(raw_root)
+    return added
+
+
 def game_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land scoreboard payloads: keep raw, quarantine bad events, merge valid events into games."""
+    """Land scoreboard payloads: keep raw, quarantine bad events, merge valid events into games.
+
+    Each run adds only unseen raw payloads, commits its quarantine and the
+    merged games as new versions, so running it again on the same input
+    changes no table's content.
+    """
     out = out_dir or new_run_dir(spark, "game_feed_load")
     raw = read_table(spark, data_dir, "raw_games")
     games = read_table(spark, data_dir, "games")
-    raw.write.mode("append").parquet(f"{out}/raw_games")
+    append_new_raw(spark, raw, f"{out}/raw_games", f"{new_run_dir(spark, 'game_feed_load_staging')}/raw_games")
     events = scoreboard_events(raw).persist()
-    quarantine_rows(events).write.mode("overwrite").parquet(f"{out}/quarantine")
+    commit_version(quarantine_rows(events), f"{out}/quarantine")
     feed = latest_per_key(game_rows(events), ["game_id"], ["created_at", "raw_id", "event_index"])
     merged = commit_version(merge_games(games, feed), f"{out}/games")
     events.unpersist()

@@ -15,9 +15,9 @@ and an old payload that arrives late changes nothing.  Nothing is ever
 dropped for being late, so the query has no watermark.
 
 Restarts: the stream checkpoint records which files were processed.  Every
-batch writes its outputs under its own batch id, and a delta only counts
-once Spark has committed it, so a batch that is run again after a failure
-rewrites the same outputs instead of adding to them.
+attempt at a batch writes its outputs to a new folder named by the batch id,
+and readers take one committed attempt per batch id, so a batch that is run
+again after a failure neither adds to its outputs nor deletes anything.
 
 The games table is the stored games with the feed state merged over it by
 game_id; it is committed after the stream has caught up.
@@ -25,6 +25,8 @@ game_id; it is committed after the stream has caught up.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,29 +42,42 @@ STATE_COLUMNS = [*GAME_COLUMNS, "raw_id", "event_index"]
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
+    """A new folder for one attempt at one batch; a replayed batch writes a second attempt."""
+    return f"{root}/batch={batch_id:012d}-{time.time_ns():020d}"
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of committed batch deltas under ``root``."""
+    """Per batch id, the folder of its newest committed attempt under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    return sorted(
-        f"{root}/{st.getPath().getName()}" for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
-    )
+    newest: dict[str, str] = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            batch = name.split("-", 1)[0]
+            newest[batch] = max(newest.get(batch, ""), name)
+    return [f"{root}/{name}" for _, name in sorted(newest.items())]
 
 
 def fold_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     """Quarantine a batch's rejects and write its newest event per game as a state delta (idempotent)."""
     events = scoreboard_events(batch).persist()
-    quarantine_rows(events).write.mode("overwrite").parquet(_batch_folder(f"{out}/quarantine", batch_id))
+    quarantine_rows(events).write.mode("errorifexists").parquet(_batch_folder(f"{out}/quarantine", batch_id))
     delta = latest_per_key(game_rows(events).select(*STATE_COLUMNS), ["game_id"], FEED_ORDER)
-    delta.write.mode("overwrite").parquet(_batch_folder(f"{out}/feed_state", batch_id))
+    delta.write.mode("errorifexists").parquet(_batch_folder(f"{out}/feed_state", batch_id))
     events.unpersist()
 
 
+def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Every rejected payload or event the stream has seen (one attempt per batch)."""
+    folders = _committed_batches(spark, f"{out}/quarantine")
+    if not folders:
+        return spark.createDataFrame([], "raw_id string, scoreboard_date string, event_index int, game_id string, "
+                                         "reason string")
+    return spark.read.parquet(*folders)
+
+
 def feed_state(spark: SparkSession, out: str) -> DataFrame:
     """The newest feed row per game_id over every committed batch delta."""
     deltas = _committed_batches(spark, f"{out}/feed_state")

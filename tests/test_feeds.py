@@ -334,3 +334,12 @@ def test_raw_ingest_appends_each_payload_once(spark, scratch):
     assert {r["team_id"] for r in first.collect()} == {"7", None}
     assert again.count() == 0
     assert spark.read.parquet(root).count() == 3
+
+
+def test_game_feed_load_twice_into_one_folder_adds_nothing(spark, sf01, scratch):
+    out = f"{scratch}/feed_twice"
+    first = loads.game_feed_load(spark, sf01, out_dir=out).toPandas()
+    second = loads.game_feed_load(spark, sf01, out_dir=out).toPandas()
+    assert rows_of(first[GAME_COLS]) == rows_of(second[GAME_COLS])
+    raw = spark.read.parquet(f"{out}/raw_games")
+    assert raw.count() == len(_rows(sf01, "raw_games")) == raw.select("id").distinct().count()

@@ -44,7 +44,7 @@ def test_stream_with_restarts_equals_batch_load(spark, sf01, scratch):
     batch = loads.game_feed_load(spark, sf01, out_dir=f"{scratch}/stream_batch").toPandas()
     assert rows_of(streamed[GAME_COLS]) == rows_of(batch[GAME_COLS])
 
-    quarantined = spark.read.parquet(f"{out}/quarantine").drop("batch").toPandas()
+    quarantined = feed_stream.quarantine(spark, out).toPandas()
     expected = loads.feed_quarantine(spark, sf01).toPandas()
     assert rows_of(quarantined[list(expected.columns)]) == rows_of(expected)
 
@@ -57,3 +57,5 @@ def test_replayed_batch_rewrites_the_same_state(spark, sf01, scratch):
     feed_stream.fold_feed_batch(spark, raw, 0, out)
     feed_stream.fold_feed_batch(spark, raw, 1, out)
     assert rows_of(feed_stream.feed_state(spark, out).toPandas()) == rows_of(once)
+    expected = feed_stream.quarantine_rows(feed_stream.scoreboard_events(raw)).count()
+    assert feed_stream.quarantine(spark, out).count() == 2 * expected  # batches 0 and 1, batch 0 counted once
