@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import HOME_ADVANTAGE, heuristic_spread, logistic_probability
@@ -322,6 +322,9 @@ def daily_team_snapshots(games: DataFrame, teams: DataFrame, start: dt.date, end
     )
 
 
+RECENT_DAYS = 35
+
+
 def game_feature_training_join(
     spark: SparkSession, data_dir: str, start: str = "2024-11-04", end: str = "2025-03-01",
     lookback_days: int = 30,
@@ -336,17 +339,30 @@ def game_feature_training_join(
         (F.col("home_score") - F.col("away_score")).cast("double").alias("point_diff"),
     )
     last_day = F.least(F.date_sub(F.col("date"), 1), F.lit(e))
-    candidates = target.filter(last_day >= F.lit(s)).select(
-        "game_id", "home_team", "away_team", F.explode(F.sequence(F.lit(s), last_day)).alias("feature_date")
+    games_in_range = target.filter(last_day >= F.lit(s)).select(
+        "game_id", "home_team", "away_team", last_day.alias("_last")
     )
     h = snaps.select(F.col("team_id").alias("home_team"), "feature_date", F.col("wp").alias("hwp"),
                      F.col("ppg").alias("hppg"))
     a = snaps.select(F.col("team_id").alias("away_team"), "feature_date", F.col("wp").alias("awp"),
                      F.col("ppg").alias("appg"))
-    both = candidates.join(h, ["home_team", "feature_date"]).join(a, ["away_team", "feature_date"])
-    newest = both.groupBy("game_id").agg(
-        F.max_by(F.struct("hwp", "awp", "hppg", "appg"), F.col("feature_date")).alias("v")
+
+    def newest_common(games_df: DataFrame, first_day: Column) -> DataFrame:
+        days = games_df.select("game_id", "home_team", "away_team",
+                               F.explode(F.sequence(first_day, F.col("_last"))).alias("feature_date"))
+        both = days.join(h, ["home_team", "feature_date"]).join(a, ["away_team", "feature_date"])
+        return both.groupBy("game_id").agg(
+            F.max_by(F.struct("hwp", "awp", "hppg", "appg"), F.col("feature_date")).alias("v")
+        )
+
+    # Most games find a common snapshot day within the recent window; only the rest
+    # search back to the start of the range, so few games are expanded over every day.
+    recent = newest_common(games_in_range, F.greatest(F.lit(s), F.date_sub(F.col("_last"), RECENT_DAYS - 1)))
+    rest = games_in_range.join(recent.select("game_id"), "game_id", "left_anti").filter(
+        F.date_sub(F.col("_last"), RECENT_DAYS - 1) > F.lit(s)
     )
+    older = newest_common(rest.withColumn("_last", F.date_sub(F.col("_last"), RECENT_DAYS)), F.lit(s))
+    newest = recent.unionByName(older)
     d = F.col("v.hppg") - F.col("v.appg") + 3.5
     out = target.filter(last_day >= F.lit(s)).join(newest, "game_id", "left")
     return out.select(

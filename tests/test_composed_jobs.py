@@ -177,3 +177,11 @@ def test_feature_store_replace_without_a_store_root_gives_the_same_store(spark,
     fresh = store.feature_store_replace(spark, sf01).toPandas()
     rooted = store.feature_store_replace(spark, sf01, store_root=f"{scratch}/replace_again/feature_values").toPandas()
     assert rows_of(fresh[cols]) == rows_of(rooted[cols])
+
+
+def test_training_join_search_window_does_not_change_results(spark, sf01, monkeypatch):
+    cols = ["game_id", "win_percentage_diff", "points_per_game_diff", "predicted_home_score"]
+    wide = training.game_feature_training_join(spark, sf01).toPandas()[cols]
+    monkeypatch.setattr(training, "RECENT_DAYS", 1)
+    narrow = training.game_feature_training_join(spark, sf01).toPandas()[cols]
+    assert rows_of(narrow) == rows_of(wide)
