@@ -185,3 +185,14 @@ def test_training_join_search_window_does_not_change_results(spark, sf01, monkey
     monkeypatch.setattr(training, "RECENT_DAYS", 1)
     narrow = training.game_feature_training_join(spark, sf01).toPandas()[cols]
     assert rows_of(narrow) == rows_of(wide)
+
+
+def test_table_query_binds_parameters_over_registered_tables(spark, sf01):
+    from courtside.plans import maintenance
+    from tests.conftest import assert_same_rows, duck
+
+    got = maintenance.table_query(spark, sf01)
+    expected = duck(sf01).execute(maintenance.TABLE_QUERY_DEFAULT.replace(":status", "'final'")).df()
+    assert_same_rows(got, expected)
+    scheduled = maintenance.table_query(spark, sf01, args={"status": "scheduled"})
+    assert scheduled.filter(F.col("avg_points").isNotNull()).count() == 0
