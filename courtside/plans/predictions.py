@@ -119,7 +119,12 @@ def ensemble_score(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = ENSEMBLE_WEIGHTS
 ) -> DataFrame:
     """Combine member models' newest probabilities per game: average, weighted, maximum, lower median."""
-    preds = read_table(spark, data_dir, "game_predictions").filter(
+    return ensemble_of(read_table(spark, data_dir, "game_predictions"), weights)
+
+
+def ensemble_of(predictions: DataFrame, weights: Mapping[str, float] = ENSEMBLE_WEIGHTS) -> DataFrame:
+    """Per game: members, average, weighted average (weights normalised), maximum and lower median."""
+    preds = predictions.filter(
         F.col("model_name").isin(list(weights)) & F.col("win_probability").isNotNull()
     )
     latest = latest_per_key(preds, ["model_name", "game_id"], ["created_at", "prediction_id"])

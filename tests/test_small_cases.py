@@ -310,3 +310,19 @@ def test_subset_rows_add_up_to_all_games(spark, sf01):
         total = part[part["subset"] == "all"]["rows"].iloc[0]
         for subset, rows in part[part["subset"] != "all"].groupby("subset")["rows"].sum().items():
             assert rows == total, (model, version, subset)
+
+
+def test_ensemble_of_constant_members(spark):
+    from courtside.plans.predictions import ensemble_of
+
+    ts = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    rows = [(1, "a", "g1", 0.5, ts), (2, "b", "g1", 0.6, ts), (3, "c", "g1", 0.7, ts),
+            (4, "a", "g2", 0.2, ts), (5, "b", "g2", 0.9, ts)]
+    preds = spark.createDataFrame(rows, "prediction_id long, model_name string, game_id string, "
+                                        "win_probability double, created_at timestamp")
+    got = {r["game_id"]: r for r in ensemble_of(preds, {"a": 0.2, "b": 0.3, "c": 0.5}).collect()}
+    assert got["g1"]["average"] == pytest.approx(0.6) and got["g1"]["weighted"] == pytest.approx(0.63)
+    assert got["g1"]["maximum"] == pytest.approx(0.7) and got["g1"]["median_low"] == pytest.approx(0.6)
+    # two members: the lower of the middle pair, weights renormalised over the members present
+    assert got["g2"]["median_low"] == pytest.approx(0.2)
+    assert got["g2"]["weighted"] == pytest.approx((0.2 * 0.2 + 0.3 * 0.9) / 0.5)
