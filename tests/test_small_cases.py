@@ -326,3 +326,30 @@ def test_ensemble_of_constant_members(spark):
     # two members: the lower of the middle pair, weights renormalised over the members present
     assert got["g2"]["median_low"] == pytest.approx(0.2)
     assert got["g2"]["weighted"] == pytest.approx((0.2 * 0.2 + 0.3 * 0.9) / 0.5)
+
+
+def test_graded_tiers_and_a_model_without_matched_games(spark, scratch):
+    from courtside.sources.tables import SCHEMAS
+
+    folder = f"{scratch}/tiny_league"
+    day, ts = dt.date(2025, 2, 1), dt.datetime(2025, 2, 2, tzinfo=UTC)
+    games = [("g1", "H", "A", day, 70, 60, "final"), ("g2", "H", "A", day, 60, 70, "final"),
+             ("g3", "H", "A", day, 65, 65, "final"), ("g4", "H", "A", day, None, None, "scheduled")]
+    g = spark.createDataFrame(games, "game_id string, home_team string, away_team string, date date, "
+                                     "home_score int, away_score int, status string")
+    g.select(*[F.col(f.name).cast(f.dataType) if f.name in g.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in SCHEMAS["games"].fields]).write.parquet(f"{folder}/games.parquet")
+    preds = [(1, "m", "1", "g1", "H", "A", 0.8), (2, "m", "1", "g2", "H", "A", 0.65),
+             (3, "m", "1", "g3", "H", "A", 0.3), (4, "idle", "1", "g4", "H", "A", 0.9)]
+    p = spark.createDataFrame(preds, "prediction_id long, model_name string, model_version string, game_id string, "
+                                     "home_team string, away_team string, win_probability double")
+    p.select(*[F.col(f.name).cast(f.dataType) if f.name in p.columns else
+               (F.lit(ts) if f.name == "created_at" else F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in SCHEMAS["game_predictions"].fields]).write.parquet(f"{folder}/game_predictions.parquet")
+    got = {(r["model_name"], r["confidence_level"]): (r["correct"], r["total"], r["accuracy"])
+           for r in evaluation.accuracy_by_confidence(spark, folder).collect()}
+    # g1 right (High), g2 wrong (Medium), g3 level so a miss (Low); the idle model has no final game.
+    assert got[("m", None)] == (1, 3, pytest.approx(1 / 3))
+    assert got[("m", "High")] == (1, 1, 1.0) and got[("m", "Medium")] == (0, 1, 0.0)
+    assert got[("m", "Low")] == (0, 1, 0.0)
+    assert got[("idle", None)] == (0, 0, 0.0)
