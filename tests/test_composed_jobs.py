@@ -196,3 +196,10 @@ def test_table_query_binds_parameters_over_registered_tables(spark, sf01):
     assert_same_rows(got, expected)
     scheduled = maintenance.table_query(spark, sf01, args={"status": "scheduled"})
     assert scheduled.filter(F.col("avg_points").isNotNull()).count() == 0
+
+
+def test_prediction_export_limit_keeps_the_earliest_games(spark, sf01, scratch):
+    out = predictions.prediction_export(spark, sf01, limit=5, out_dir=f"{scratch}/export5").toPandas()
+    games = pq.read_table(f"{sf01}/games.parquet").to_pandas().sort_values(["date", "game_id"]).head(5)
+    assert sorted(out["game_id"]) == sorted(games["game_id"])
+    assert all(len(d) == 10 and d[4] == "-" for d in out["date"])
