@@ -165,7 +165,8 @@ def game_rows(events: DataFrame) -> DataFrame:
         F.col("event.id").alias("game_id"),
         F.coalesce(home["team"]["id"], home["id"]).alias("home_team"),
         F.coalesce(away["team"]["id"], away["id"]).alias("away_team"),
-        F.to_date(ts).alias("date"),
+        # the UTC calendar day of the instant, whatever the session time zone
+        F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")).alias("date"),
         _score(home["score"]).alias("home_score"),
         _score(away["score"]).alias("away_score"),
         status.alias("status"),
