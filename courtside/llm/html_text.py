@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 LOW, PAGES = 0.3, 8
 #: An article loses branches only on sites whose articles differ at least this much.
 DISTINCT = 0.8
+#: Tasks that the pages of one site are divided between.
+SALTS = 32
 
 #: Elements whose whole content is never text of an article.
 FURNITURE = frozenset((
@@ -56,8 +59,23 @@ _BARRIERS = ("article", "section", "div", "td", "th", "li", "main", "body", "tab
 _CLASS_WORD = re.compile(r"[a-z]+")
 
 
-def _mix(*values: object) -> int:
-    return xxhash.xxh3_64_intdigest(repr(values).encode("utf-8", "replace")) - 2**63
+def _mix(before: int, *values: int | str) -> int:
+    """A signed 64-bit number for a sequence, given the number of its beginning."""
+    for value in values:
+        number = xxhash.xxh3_64_intdigest(value.encode("utf-8", "replace")) if isinstance(value, str) else value
+        before = (before * 0x9E3779B97F4A7C15 + number + 1) & 0xFFFFFFFFFFFFFFFF
+        before ^= before >> 29
+    return before - 2**64 if before >= 2**63 else before
+
+
+@lru_cache(maxsize=100_000)
+def _path(above: int, tag: str, words: tuple[str, ...]) -> int:
+    return _mix(above, tag, " ".join(words))
+
+
+@lru_cache(maxsize=10_000)
+def _words(value: str) -> tuple[str, ...]:
+    return tuple(_CLASS_WORD.findall(value.lower()))
 
 
 class _Element:
@@ -65,7 +83,7 @@ class _Element:
 
     def __init__(self, tag: str, words: tuple[str, ...], above: _Element | None) -> None:
         self.tag = tag
-        self.path = _mix(above.path if above else 0, tag, words)
+        self.path = _path(above.path if above else 0, tag, words)
         inside = above.article if above else False
         marks = words if tag not in ("html", "body", "main") else ()
         gone = tag in FURNITURE or tag == "header" and not inside or any(w in MARKS for w in marks)
@@ -135,9 +153,9 @@ class PageParser(HTMLParser):
             above.children.append(tag)
         if tag in VOID:
             return
-        values = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        node = _Element(tag, tuple(_CLASS_WORD.findall(" ".join(values).lower())), above)
-        node.gone = node.gone or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        values = [v for k, v in attrs if k in ("class", "id", "role") and v] if attrs else ()
+        node = _Element(tag, _words(" ".join(values)) if values else (), above)
+        node.gone = node.gone or bool(attrs) and any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         self.open.append(node)
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -241,7 +259,13 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     def text(html: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([main_text(parse(x), () if c is None else c.tolist()) for x, c in zip(html, cuts)], dtype=object)
 
-    return rows.join(cut, "_host", "left").withColumn("text", text(html_col, "_cut")).withColumn("n_chars", F.length("text").cast("long")).drop("_host", "_cut")
+    # each site's list is there for every value of the salt, which divides the pages of a busy site between tasks
+    cut = cut.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(url_col, html_col), F.lit(SALTS)).cast("int"))
+    return (
+        rows.join(cut, ["_host", "_salt"], "left").withColumn("text", text(html_col, "_cut"))
+        .withColumn("n_chars", F.length("text").cast("long")).drop("_host", "_salt", "_cut")
+    )
 
 
 def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
