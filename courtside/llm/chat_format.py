@@ -26,7 +26,7 @@ ROLES = ("", "system", "user", "assistant")
 LEGAL = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 #: Other names of roles.
 NAMES = {"system": SYSTEM, "user": USER, "human": USER, "assistant": ASSISTANT, "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT}
-#: What a repair costs; UNNAMED is the cost of giving a role to a row whose role is null or unknown.
+#: What a repair costs; UNNAMED is the cost of making a row whose role is null or unknown a user's or assistant's.
 MERGE, INSERT, RELABEL, UNNAMED = 1.0, 2.0, 3.0, 0.5
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -51,7 +51,7 @@ MOVES, HOW = _moves()
 def _step(role: str | None) -> np.ndarray:
     """Cost (state before, state after) of one row with this role."""
     given = NAMES.get((role or "").strip().lower())
-    label = np.array([np.inf, *(0.0 if r == given else RELABEL if given else UNNAMED for r in (SYSTEM, USER, ASSISTANT))])
+    label = np.array([np.inf, *(0.0 if r == given else RELABEL if given or r == SYSTEM else UNNAMED for r in (SYSTEM, USER, ASSISTANT))])
     return MOVES + label
 
 

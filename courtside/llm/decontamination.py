@@ -104,6 +104,8 @@ class ItemIndex:
         """
         counts = {width: np.concatenate([[0], np.cumsum(self.known[width][x >> np.uint64(64 - _SLOT_BITS)], dtype=np.int32)])
                   for width, x in features.items()}
+        if not len(features[1]):
+            return
         begins = np.concatenate([[0], ends[:-1]])
         sizes = ends - begins
         end_of = np.repeat(ends, sizes)
