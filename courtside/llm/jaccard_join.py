@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +35,10 @@ from courtside.llm.components import connected_components
 from courtside.llm.storage import written
 from courtside.llm.words import distinct, shingle_hashes, word_hashes
 
-#: Characters of text whose shingles are compared in one task of the first step (about 4 million shingles).
-CHARS_PER_SLOT = 24_000_000
+#: Characters of text whose shingles are compared in one task of the first step (about 2 million shingles).
+CHARS_PER_SLOT = 12_000_000
 #: Shingles gathered in a task before they are dealt out.
-SHINGLES_PER_FLUSH = 2_000_000
+SHINGLES_PER_FLUSH = 1_000_000
 #: A prefix shingle of more documents than this is compared in blocks.
 BLOCK_ABOVE = 100
 #: Documents, and shingles of their sets, that one block holds at most on average.
@@ -99,39 +100,48 @@ def _deal(keys: list[int], ids: list, sets: list[np.ndarray], sizes: list[int],
         yield int(k), numbers[who].tolist(), None, None, [*counts.tolist(), ownerless], _six_bytes(values[part])
 
 
-def _meet(table: pa.Table, slots: int, schema: pa.Schema) -> pa.Table:
-    """The shared shingles of one slot by document."""
+def _meet(table: pa.Table, slots: int) -> pa.Table:
+    """The rows of one slot without the shingles that no other document has."""
     if table["slot"][0].as_py() >= slots:
-        lists = []
-        for counts, part in zip(table["counts"].to_pylist(), table["shingles"].to_pylist()):
-            values = _from_six_bytes([part]).astype(np.int64)
-            lists.append(np.split(values, np.cumsum(counts)[:-1]))
-        return pa.table([table["keys"], table["ids"], table["sizes"], pa.array(lists, schema.field("shingles").type)],
-                        schema=schema)
+        return table.drop_columns(["slot"])
     values = _from_six_bytes(table["shingles"].to_pylist())
-    owners, counts = [], []
-    for keys, n in zip(table["keys"].to_pylist(), table["counts"].to_pylist()):
-        owners += [*keys, 0]
-        counts += n
-    owner = np.repeat(np.arange(len(owners)), counts)
-    owned = np.repeat(np.array([x for n in table["counts"].to_pylist() for x in [*[True] * (len(n) - 1), False]], bool), counts)
+    keys, counts = table["keys"].to_pylist(), table["counts"].to_pylist()
+    owner = np.repeat(np.arange(sum(map(len, counts))), np.concatenate(counts))
     order = np.argsort(values, kind="stable")
     keep = np.zeros(len(values), bool)
     keep[order] = _repeated(values[order])
-    keep &= owned
-    values, owner = values[keep].astype(np.int64), owner[keep]
-    who, starts = np.unique(owner, return_index=True)
-    lists = np.split(values, starts[1:]) if len(who) else []
-    row = lambda x, name: pa.array([x], schema.field(name).type)
-    unknown = [None] * len(who)
-    return pa.table([row([owners[i] for i in who], "keys"), row(unknown, "ids"), row(unknown, "sizes"), row(lists, "shingles")],
-                    schema=schema)
+    left = np.bincount(owner[keep], minlength=sum(map(len, counts)))
+    rows, low, at = [], 0, 0
+    for some, n in zip(keys, counts):
+        high, end = low + sum(n), at + len(n) - 1
+        # the last count is of shingles without an owner: they have told the others, and go
+        owned = slice(low, high - n[-1])
+        rows.append((left[at:end].tolist(), _six_bytes(values[owned][keep[owned]])))
+        low, at = high, end + 1
+    table = table.drop_columns(["slot"])
+    for name, column in zip(("counts", "shingles"), zip(*rows)):
+        at = table.schema.get_field_index(name)
+        table = table.set_column(at, table.schema.field(at), pa.chunked_array([pa.array(column, table.schema.field(at).type)]))
+    return table
+
+
+def _gather(table: pa.Table, schema: pa.Schema) -> pa.Table:
+    """One row for each document of a flush, with all shingles that others have too."""
+    own = next(i for i, x in enumerate(table["sizes"]) if x.is_valid)
+    keys = table["keys"][own].as_py()
+    place = {key: i for i, key in enumerate(keys)}
+    owner = np.repeat([place[k] for some in table["keys"].to_pylist() for k in some], np.concatenate(table["counts"].to_pylist()).astype(np.int64))
+    values = _from_six_bytes(table["shingles"].to_pylist()).astype(np.int64)[np.argsort(owner, kind="stable")]
+    ends = np.cumsum(np.bincount(owner.astype(np.int64), minlength=len(keys)))
+    return pa.table([pa.array(keys, pa.int64()), table["ids"][own].values, table["sizes"][own].values,
+                     pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(values))], schema=schema)
 
 
 def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """(key, id, n_shingles, shingles): the size of every document's set and those of its shingles that others have too.
 
-    ``key`` numbers a distinct pair of id and text.  Shingles are 48-bit hashes.
+    ``key`` numbers a distinct pair of id and text; rows repeated far apart can
+    come back more than once.  Shingles are 48-bit hashes.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType
@@ -139,47 +149,41 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) ->
     chars = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = int(min(2**15, max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, chars // CHARS_PER_SLOT)))
     dealt = T.StructType([
-        T.StructField("slot", T.IntegerType()), T.StructField("keys", T.ArrayType(T.LongType())),
+        T.StructField("slot", T.IntegerType()), T.StructField("flush", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())),
         T.StructField("ids", T.ArrayType(kind)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
         T.StructField("counts", T.ArrayType(T.IntegerType())), T.StructField("shingles", T.BinaryType()),
     ])
-    met = T.StructType([*dealt.fields[1:4], T.StructField("shingles", T.ArrayType(T.ArrayType(T.LongType())))])
-    id_type = rows.select(F.array("id").alias("ids")).limit(0).toArrow().schema.field("ids").type
-    types = [pa.int32(), pa.list_(pa.int64()), id_type, pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
+    out = T.StructType([
+        T.StructField("key", T.LongType()), T.StructField("id", kind), T.StructField("n_shingles", T.IntegerType()),
+        T.StructField("shingles", T.ArrayType(T.LongType()))])
+    id_type = rows.select("id").limit(0).toArrow().schema.field("id").type
+    types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(id_type), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
     dealt_schema = pa.schema(list(zip(dealt.names, types)))
-    met_schema = pa.schema([*list(dealt_schema)[1:4], pa.field("shingles", pa.list_(pa.list_(pa.int64())))])
+    out_schema = pa.schema(list(zip(out.names, (pa.int64(), id_type, pa.int32(), pa.list_(pa.int64())))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, sets, sizes, turn = [], [], [], [], 0
+        flush, waiting, size = TaskContext.get().partitionId() << 32, {}, 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            start = keys[0] % slots if keys else 0
-            for row in _deal(keys, ids, sets, sizes, slots, start + turn):
-                yield pa.record_batch([pa.array([x], t) for x, t in zip(row, types)], schema=dealt_schema)
+        def send() -> Iterator[pa.RecordBatch]:
+            ids, sizes, sets = zip(*waiting.values())
+            for slot, *row in _deal(list(waiting), list(ids), list(sets), list(sizes), slots, flush):
+                yield pa.record_batch([pa.array([x], t) for x, t in zip((slot, flush, *row), types)], schema=dealt_schema)
 
-        waiting = 0
         for batch in batches:
             for key, one, text in zip(batch["key"].to_pylist(), batch["id"].to_pylist(), batch["text"]):
                 shingles = distinct(shingle_hashes(word_hashes(text.as_py()), width))
-                keys.append(key)
-                ids.append(one)
-                sizes.append(len(shingles))
-                sets.append(distinct(shingles >> np.uint64(64 - _BITS)))
-                waiting += len(shingles)
-                if waiting >= SHINGLES_PER_FLUSH:
-                    yield from flush()
-                    keys, ids, sets, sizes, turn, waiting = [], [], [], [], turn + 1, 0
-        if keys:
-            yield from flush()
-
-    pieces = (
-        rows.mapInArrow(deal, dealt).groupBy("slot").applyInArrow(lambda table: _meet(table, slots, met_schema), met)
-    )
+                waiting[key] = one, len(shingles), distinct(shingles >> np.uint64(64 - _BITS))
+                size += len(shingles)
+                if size >= SHINGLES_PER_FLUSH:
+                    yield from send()
+                    flush, waiting, size = flush + 1, {}, 0
+        if waiting:
+            yield from send()
+
     return (
-        pieces.select(F.inline(F.arrays_zip("keys", "ids", "sizes", "shingles")))
-        .groupBy(F.col("keys").alias("key"))
-        .agg(F.max("ids").alias("id"), F.coalesce(F.max("sizes"), F.lit(0)).alias("n_shingles"),
-             F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
+        rows.mapInArrow(deal, dealt)
+        .groupBy("slot").applyInArrow(lambda table: _meet(table, slots), T.StructType(dealt.fields[1:]))
+        .groupBy("flush").applyInArrow(lambda table: _gather(table, out_schema), out)
     )
 
 
@@ -345,7 +349,7 @@ def near_duplicates(
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("lowest"))
     return labelled.join(lowest, "label", "left").select(
         F.col("id").alias(id_col), F.col("n_shingles").cast("long").alias("n_shingles"),
-        F.coalesce("lowest", "id").alias("component_id"))
+        F.coalesce("lowest", "id").alias("component_id")).distinct()
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
