@@ -32,10 +32,10 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 #: A word of normalised text with the space before it.
 WORDS = f"{MARK}+[^{MARK}]*|[^{MARK}]+"
-#: Characters encoded at once; of their words, each distinct one is encoded once.
-CHARS_AT_ONCE = 8_000_000
+#: Bytes of text encoded at once; of their words, each distinct one is encoded once.
+BYTES_AT_ONCE = 2_000_000
 #: Words whose pieces a worker remembers from one batch to the next; it forgets them all beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -205,14 +205,13 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
         os.environ.setdefault("RAYON_NUM_THREADS", str(TaskContext.get().cpus()))
         encoder = load(model)
         for batch in batches:
-            low = 0
-            texts = [x or "" for x in batch[text_col].to_pylist()]
-            while low < len(texts):
+            low, sizes = 0, pc.fill_null(pc.binary_length(batch[text_col]), 0).to_pylist()
+            while low < len(sizes):
                 high, size = low, 0
-                while high < len(texts) and (high == low or size + len(texts[high]) < CHARS_AT_ONCE):
-                    size += len(texts[high])
+                while high < len(sizes) and (high == low or size + sizes[high] < BYTES_AT_ONCE):
+                    size += sizes[high]
                     high += 1
-                ids, same = encoder.encode(texts[low:high])
+                ids, same = encoder.encode([x or "" for x in batch[text_col][low:high].to_pylist()])
                 out = batch.slice(low, high - low)
                 for name, column in (("ids", ids), ("n_tokens", pc.list_value_length(ids)), ("round_trip", pa.array(same))):
                     out = out.append_column(name, column)
