@@ -78,13 +78,23 @@ STATS_OBJECT = T.StructType([
 STATS_LIST = T.ArrayType(T.MapType(S, S))
 
 # Event timestamps: yyyy-MM-ddTHH:mm, optional :ss, then Z or a +hh:mm offset.
-EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(Z|[+-]\d{2}:\d{2})$"
+EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(Z|[+-]\d{2}:\d{2})\z"
 EVENT_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]XXX"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON value, of any size; repeated keys are allowed.
+
+    A parser stops after the first value.  Set into an array and into an object,
+    a text with anything after its value breaks at least one of them.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c).isNotNull()
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(S), _STRICT)
+    keyed = F.from_json(F.concat(F.lit('{"d":'), c, F.lit("}")), T.MapType(S, S), _STRICT)
+    return F.coalesce(listed.isNotNull() & (F.size(listed) == 1) & keyed.isNotNull(), F.lit(False))
 
 
 def _first_char(c: Column) -> Column:
@@ -97,7 +107,8 @@ def scoreboard_events(raw_games: DataFrame) -> DataFrame:
     """Every event of every well-formed payload: raw columns plus ``event_index`` and ``event``.
 
     Also keeps payload-level rejects (``payload_reason`` malformed_json /
-    no_events) as rows with a null event.
+    no_events) as rows with a null event.  A null element of the event list
+    keeps its index.
     """
     parsed = raw_games.withColumn("_ok", is_json("raw_data")).withColumn(
         "_doc", F.when(F.col("_ok"), F.from_json("raw_data", SCOREBOARD))
@@ -110,7 +121,7 @@ def scoreboard_events(raw_games: DataFrame) -> DataFrame:
         F.col("id").alias("raw_id"), "scoreboard_date", "collected_at",
         payload_reason.alias("payload_reason"),
         F.posexplode_outer(F.col("_doc.events")).alias("event_index", "event"),
-    ).withColumn("event_index", F.when(F.col("event").isNotNull(), F.col("event_index")))
+    )
 
 
 def event_reject_reason(event: Column) -> Column:
@@ -137,7 +148,7 @@ def quarantine_rows(events: DataFrame) -> DataFrame:
 
 
 def _score(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def game_rows(events: DataFrame) -> DataFrame:
@@ -214,13 +225,13 @@ def team_dimension_columns() -> list[Column]:
     rec = t["record"]
     summary = (
         F.when(rec.isNull(), F.lit("0-0"))
-        .when(_first_char(rec) == "{", F.get_json_object(rec, "$.items[0].summary"))
+        .when(_first_char(rec) == "{", F.coalesce(F.get_json_object(rec, "$.items[0].summary"), F.lit("0-0")))
         .otherwise(rec)
     )
     return [
         name.alias("name"), t["abbreviation"].alias("abbreviation"),
         t["conference"]["name"].alias("conference"), t["conference"]["division"]["name"].alias("division"),
-        F.coalesce(t["logo"], t["logos"][0]["href"]).alias("logo_url"),
+        F.coalesce(t["logo"], F.get(t["logos"], F.lit(0))["href"]).alias("logo_url"),
         primary.alias("primary_color"), secondary.alias("secondary_color"),
         summary.alias("record_summary"),
     ]
@@ -229,7 +240,7 @@ def team_dimension_columns() -> list[Column]:
 def record_counts(summary: str = "record_summary") -> list[Column]:
     """wins and losses from a 'W-L' summary; anything else gives 0 and 0."""
     s = F.col(summary)
-    ok = s.rlike(r"^[0-9]+-[0-9]+$")
+    ok = s.rlike(r"^[0-9]+-[0-9]+\z")
     w = F.split(s, "-").getItem(0).try_cast("int")
     l_ = F.split(s, "-").getItem(1).try_cast("int")
     return [

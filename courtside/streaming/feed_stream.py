@@ -101,9 +101,10 @@ def start_feed_stream(
     reader = spark.readStream.schema(SCHEMAS["raw_games"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A glob lets the source be one file as well as a folder of files; folder
-    # names are not read as partition columns.
-    stream = reader.option("recursiveFileLookup", "true").parquet(source.rstrip("/") + "*")
+    # A glob lets the source be one file as well as a folder of files; this one
+    # matches its exact name only.  Folder names are not read as partition columns.
+    name = source.rstrip("/")
+    stream = reader.option("recursiveFileLookup", "true").parquet(f"{name[:-1]}[{name[-1]}]")
     writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: fold_feed_batch(spark, df, batch_id, out))
         .option("checkpointLocation", f"{out}/checkpoint")

@@ -13,7 +13,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from courtside.plans import loads
+from courtside.sources import feeds
 from tests.conftest import rows_of
 
 DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(Z|[+-]\d{2}:\d{2})$")
@@ -183,6 +186,9 @@ def test_new_games_insert_only(spark, data_root, folder, scratch):
     expected = [r for g, r in feed.items() if g not in known]
     got = loads.new_games_insert_only(spark, data_dir, out_dir=f"{scratch}/insert_{folder}").toPandas()
     assert rows_of(got[GAME_COLS]) == rows_of(_frame(expected, GAME_COLS))
+    # a second run into the same folder finds nothing new and leaves the first one's rows
+    assert loads.new_games_insert_only(spark, data_dir, out_dir=f"{scratch}/insert_{folder}").count() == 0
+    assert spark.read.parquet(f"{scratch}/insert_{folder}/games").count() == len(expected)
 
 
 def _newest_payload(rows, key, inner):
@@ -343,3 +349,23 @@ def test_game_feed_load_twice_into_one_folder_adds_nothing(spark, sf01, scratch)
     assert rows_of(first[GAME_COLS]) == rows_of(second[GAME_COLS])
     raw = spark.read.parquet(f"{out}/raw_games")
     assert raw.count() == len(_rows(sf01, "raw_games")) == raw.select("id").distinct().count()
+
+
+def test_validity_is_one_json_value_of_any_size(spark):
+    texts = ['{"a": 1}', '{"a": 1} x', '{}{}', '{"a": 1, "a": 2}', "1, 2", "1],[2", "", " ", "{'a': 1}", '{"a": [1, 2}', "null", None, "[]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    valid = {r.i for r in rows.filter(feeds.is_json("t")).collect()}
+    assert valid == {0, 3, 10, 12}
+
+
+def test_null_events_are_quarantined_with_their_index(spark):
+    raw = spark.createDataFrame([("r", "20250101", '{"events": [null, {"id": "7"}]}'), ("e", "20250101", '{"events": []}')],
+                                "id string, scoreboard_date string, raw_data string").withColumn("collected_at", F.current_timestamp())
+    found = feeds.quarantine_rows(feeds.scoreboard_events(raw)).collect()
+    assert sorted((r.raw_id, r.event_index, r.reason) for r in found) == [("r", 0, "missing_id"), ("r", 1, "bad_date")]
+
+
+def test_teams_with_empty_logo_list_and_record(spark):
+    raw = spark.createDataFrame([("1", "5", '{"team": {"id": "5", "name": "A", "logos": [], "record": {}}}')], "id string, team_id string, raw_data string")
+    row = feeds.team_payloads(raw).select(*feeds.team_dimension_columns()).first()
+    assert row.logo_url is None and row.record_summary == "0-0"
