@@ -97,16 +97,14 @@ def probability_fraction(p: str | Column, max_denominator: int = 10) -> Column:
     return F.concat(best["n"].cast("string"), F.lit("/"), best["d"].cast("string"))
 
 
-def version_key(version: str | Column, parts: int = 4) -> Column:
-    """Dot-separated version as an array of ints for ordering (1.10.0 > 1.2.0; missing parts are 0)."""
-    pieces = F.split(_c(version), r"\.")
-    return F.array(*[
-        F.coalesce(F.try_element_at(pieces, F.lit(i + 1)).try_cast("bigint"), F.lit(0)) for i in range(parts)
-    ])
+def version_key(version: str | Column) -> Column:
+    """Dot-separated version as an array of ints for ordering: 1.10.0 > 1.2.0, 1.0 = 1; parts that are no number are 0."""
+    pieces = F.split(F.regexp_replace(_c(version), r"(\.0+)+\z", ""), r"\.")
+    return F.transform(pieces, lambda x: F.coalesce(x.try_cast("bigint"), F.lit(0)))
 
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_value_kind(value: str | Column) -> Column:

@@ -115,7 +115,7 @@ def evaluate_team_features(
         window = window.filter(F.col("date") <= _date(until))
     if since is not None:
         window = window.filter(F.col("date") >= _date(since))
-    sides = team_games(window).join(teams.select("team_id"), "team_id", "left_semi")
+    sides = team_games(window).join(teams.select("team_id"), "team_id", "left_semi").withColumns({"won": _won(), "lost": _lost()})
     aggs = [f.aggregate.alias(f.name) for f in features if f.aggregate is not None]
     wide = sides.groupBy("team_id").agg(*aggs) if aggs else sides.select("team_id").distinct()
     wanted = sorted({i[len("stored_"):] for f in features for i in f.inputs if i.startswith("stored_")})

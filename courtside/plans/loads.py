@@ -82,14 +82,19 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_games_insert_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append only games whose id is not yet stored; known games are never touched."""
+    """Append only games whose id is not yet stored; known games are never touched.
+
+    New rows go to ``games`` under ``out_dir``, next to those of earlier runs;
+    the table in ``data_dir`` is only read.  Returns the rows of this run.
+    """
     out = out_dir or new_run_dir(spark, "new_games_insert_only")
-    games = read_table(spark, data_dir, "games")
+    known = read_table(spark, data_dir, "games").select("game_id")
+    added = f"{out}/games"
+    if path_exists(spark, added):
+        known = known.unionByName(spark.read.parquet(added).select("game_id"))
     feed = newest_feed_games(read_table(spark, data_dir, "raw_games")).select(*GAME_COLUMNS)
-    new = feed.join(games.select("game_id"), "game_id", "left_anti")
-    written = write_table(new, f"{out}/new_games")
-    games.select(*GAME_COLUMNS).write.parquet(f"{out}/games/part=stored")
-    written.write.parquet(f"{out}/games/part=new")
+    written = write_table(feed.join(known, "game_id", "left_anti"), f"{new_run_dir(spark, 'new_games')}/games")
+    written.write.mode("append").parquet(added)
     return written
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import decode_value_kind, decoded_columns, json_number_text, numeric_value, version_key
-from courtside.operators.joins import join_small
 from courtside.operators.latest import latest_per_key, rows_at_max
 from courtside.operators.ranking import global_rank, group_rank
 from courtside.plans.features import AS_OF, LOOKBACK_DAYS, TEAM_FEATURES, team_snapshot_wide, to_long
@@ -167,10 +166,11 @@ def feature_store_replace(
 def as_of_values(history: DataFrame, probes: DataFrame, entity: str = "entity_id", probe_time: str = "probe_time"):
     """For each probe (entity, probe_time): the history value at the newest timestamp <= probe_time.
 
-    Ties on the timestamp go to the larger id.  Probe times must be midnights
-    (day probes); history is first reduced to one row per (entity, first
-    probe day that can see it), so the ordered window per entity holds at
-    most one history row and a few probes per day.
+    Ties on the timestamp go to the larger id.  History is first reduced to one
+    row per (entity, first midnight that can see it), so the ordered window per
+    entity holds at most one history row and a few probes per day.  Probes
+    later in a day also look at that day's rows, which they join by entity and
+    day.
     """
     midnight = F.date_trunc("day", F.col("timestamp"))
     day = F.when(F.col("timestamp") == midnight, F.to_date("timestamp")).otherwise(
@@ -187,11 +187,23 @@ def as_of_values(history: DataFrame, probes: DataFrame, entity: str = "entity_id
     seen = hist.unionByName(asks).withColumn("_seen", F.last("_h", ignorenulls=True).over(w)).filter(
         F.col("_kind") == 1
     )
-    found = seen.select(F.col("_e").alias(entity), F.col("_day").alias("_probe_day"), "_seen")
+    found = seen.select(F.col("_e").alias(entity), F.col("_day").alias("_probe_day"), F.col("_seen").alias("_before"))
+    start = lambda t: F.date_trunc("day", F.col(t))
+    today = history.filter(F.col("timestamp") > start("timestamp")).select(
+        F.col(entity).alias("_e"), F.to_date("timestamp").alias("_day"), "timestamp", "id", "value")
+    later = probes.filter(F.col(probe_time) > start(probe_time)).select(
+        F.col(entity).alias("_e"), F.to_date(probe_time).alias("_day"), F.col(probe_time).alias("_at")).distinct()
+    same_day = (
+        later.join(today, ["_e", "_day"]).filter(F.col("timestamp") <= F.col("_at")).groupBy("_e", "_at")
+        .agg(F.max_by(F.struct("value", "timestamp"), F.struct("timestamp", "id")).alias("_since"))
+        .select(F.col("_e").alias(entity), F.col("_at").alias(probe_time), "_since")
+    )
     return (
         probes.withColumn("_probe_day", F.to_date(probe_time))
         .join(found, [entity, "_probe_day"], "left")
-        .drop("_probe_day")
+        .join(same_day, [entity, probe_time], "left")
+        .withColumn("_seen", F.coalesce("_since", "_before"))
+        .select(*probes.columns, "_seen")
     )
 
 
@@ -321,8 +333,7 @@ def feature_catalog_select(spark: SparkSession, data_dir: str, category: str = "
     """Stored values of each catalogued feature of ``category`` at its newest version, with description."""
     catalog = catalog_newest(read_table(spark, data_dir, "feature_metadata"), category)
     fv = read_table(spark, data_dir, "feature_values")
-    # The catalog has one row per catalogued feature; it is broadcast once its size is checked.
-    return join_small(fv, catalog, ["feature_name", "feature_version"]).select(
+    return fv.join(catalog, ["feature_name", "feature_version"]).select(
         "id", "feature_name", "feature_version", "entity_type", "entity_id", "timestamp", "value", "description"
     )
 
@@ -330,7 +341,8 @@ def feature_catalog_select(spark: SparkSession, data_dir: str, category: str = "
 FEATURE_CATALOG_SELECT_SQL = """
 WITH cat AS (
   SELECT feature_name, feature_version, json_extract_string(metadata, '$.description') AS description,
-         [coalesce(TRY_CAST(split_part(feature_version, '.', i) AS BIGINT), 0) FOR i IN range(1, 5)] AS vk
+         [coalesce(TRY_CAST(x AS BIGINT), 0)
+          FOR x IN string_split(regexp_replace(feature_version, '(\\.0+)+$', ''), '.')] AS vk
   FROM feature_metadata WHERE json_extract_string(metadata, '$.category') = 'team'),
 newest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feature_name ORDER BY vk DESC, feature_version DESC) rn

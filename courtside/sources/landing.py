@@ -52,8 +52,11 @@ def landed_rows(
         F.get_json_object("raw_data", path).alias(key),
         "raw_data", "source_url", loaded.alias("collected_at"), F.lit(processing_version).alias("processing_version"),
     )
-    # Identical payloads in one load collapse to one row (the id already covers file and text).
-    return rows.dropDuplicates(["id"]).select(*[f.name for f in SCHEMAS[table].fields])
+    # A payload that a file repeats keeps a row for each time; the copies are numbered, so a rerun gives the same ids.
+    names = [f.name for f in SCHEMAS[table].fields]
+    copies = rows.groupBy(*names).agg(F.count("*").alias("_n")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    again = F.sha2(F.concat_ws("|", "id", F.col("_copy").cast("string")), 256)
+    return copies.withColumn("id", F.when(F.col("_copy") == 1, F.col("id")).otherwise(again)).select(*names)
 
 
 def raw_ingest(

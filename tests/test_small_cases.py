@@ -13,7 +13,7 @@ from courtside.functions import scalars
 from courtside.operators.latest import latest_per_key, rows_at_max
 from courtside.operators.metrics import exact_auc
 from courtside.operators.ranking import assign_split, global_rank, group_rank, kfold_of_rank
-from courtside.plans import evaluation, features
+from courtside.plans import evaluation, features, store
 from courtside.plans.custom import TeamFeature, check_definitions, evaluate_team_features
 from courtside.plans.store import as_of_values
 from courtside.sources.sinks import upsert_by_key
@@ -353,3 +353,22 @@ def test_graded_tiers_and_a_model_without_matched_games(spark, scratch):
     assert got[("m", "High")] == (1, 1, 1.0) and got[("m", "Medium")] == (0, 1, 0.0)
     assert got[("m", "Low")] == (0, 1, 0.0)
     assert got[("idle", None)] == (0, 0, 0.0)
+
+
+def test_versions_compare_every_part(spark):
+    rows = spark.createDataFrame([(v,) for v in ("1.0.0.0.2", "1.0.0.0.10", "1.0", "1.2.0", "1.10.0")], "v string")
+    assert [r.v for r in rows.orderBy(scalars.version_key("v")).collect()] == ["1.0", "1.0.0.0.2", "1.0.0.0.10", "1.2.0", "1.10.0"]
+
+
+def test_as_of_sees_values_of_the_same_day(spark):
+    history = spark.createDataFrame([(1, "a", "2025-01-01 09:00:00", "x"), (2, "a", "2025-01-01 13:00:00", "y"), (3, "a", "2024-12-30 00:00:00", "w")],
+                                    "id long, entity_id string, t string, value string").withColumn("timestamp", F.to_timestamp("t"))
+    probes = spark.createDataFrame([("2025-01-01 12:00:00",), ("2025-01-01 00:00:00",), ("2025-01-02 00:00:00",), ("2024-01-01 05:00:00",)], "p string").select(
+        F.lit("a").alias("entity_id"), F.to_timestamp("p").alias("probe_time"), "p")
+    seen = {r.p: r._seen and r._seen.value for r in store.as_of_values(history, probes).collect()}
+    assert seen == {"2025-01-01 12:00:00": "x", "2025-01-01 00:00:00": "w", "2025-01-02 00:00:00": "y", "2024-01-01 05:00:00": None}
+
+
+def test_text_with_a_final_line_break_stays_text(spark):
+    rows = spark.createDataFrame([("12\n",), ("1.5\n",), ("12",)], "v string")
+    assert [r[0] for r in rows.select(scalars.decode_value_kind("v")).collect()] == ["text", "text", "integer"]
