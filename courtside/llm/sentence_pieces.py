@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -33,9 +34,9 @@ NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 #: A word of normalised text with the space before it.
 WORDS = f"{MARK}+[^{MARK}]*|[^{MARK}]+"
 #: Bytes of text encoded at once; of their words, each distinct one is encoded once.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 4_000_000
 #: Words whose pieces a worker remembers from one batch to the next; it forgets them all beyond that.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -140,7 +141,8 @@ class Encoder:
         self.inner = Tokenizer.from_str(self.tokenizer.to_str())
         self.inner.normalizer = self.inner.pre_tokenizer = None
         self.inner.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
-        self.known: dict[str, tuple[list[int], bool]] = {}
+        #: word -> (its ids as bytes, which take a fifth of the memory of a list; whether they decode to something else)
+        self.known: dict[str, tuple[bytes, bool]] = {}
         self.plain = not model.char_map and not model.squeeze_spaces and model.space_first
 
     def normalise(self, text: str) -> str:
@@ -160,12 +162,14 @@ class Encoder:
         new = [x for x in distinct if x not in self.known]
         new_ids = [x.ids for x in self.inner.encode_batch_fast(new, add_special_tokens=False)]
         back = self.inner.decode_batch(new_ids, skip_special_tokens=False)
-        self.known.update(zip(new, zip(new_ids, map(ne, new, back))))
+        self.known.update(zip(new, zip((array("i", x).tobytes() for x in new_ids), map(ne, new, back))))
         ids, differ = zip(*map(self.known.__getitem__, distinct)) if distinct else ((), ())
         place = words.indices.to_numpy(zero_copy_only=False)
         wrong = np.concatenate([[0], np.cumsum(np.array(differ, dtype=np.int64)[place])])
-        counts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))[place])])
-        flat = pa.array(ids, pa.list_(pa.int32())).take(words.indices).flatten()
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        counts = np.concatenate([[0], np.cumsum(sizes[place])])
+        by_word = pa.ListArray.from_arrays(pa.array([0, *np.cumsum(sizes)], pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        flat = by_word.take(words.indices).flatten()
         # a mark that stands in the text itself decodes to a space
         same = [MARK not in text and (self.plain or norm == f"{MARK}{text.replace(' ', MARK)}"[not text :]) for text, norm in zip(texts, normal)]
         return pa.ListArray.from_arrays(pa.array(counts[ends], pa.int32()), flat), (wrong[ends[1:]] == wrong[ends[:-1]]) & np.array(same, bool)
