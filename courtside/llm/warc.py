@@ -1,6 +1,6 @@
 """WARC archives: written by Spark's text writer, read by a Python data source.
 
-Archives are written as text in UTF-8, so they go wherever Spark can write and
+Archives are written as compressed text in UTF-8, so they go wherever Spark can write and
 a lost task leaves no half file behind.  The source named ``warc`` plans one
 partition for each group of files, takes over filters on record headers, reads
 headers first and skips the content of records that nobody asked for.
@@ -8,6 +8,7 @@ headers first and skips the content of records that nobody asked for.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -76,7 +77,8 @@ def write_pages(
         F.lit("\r\n"), F.col("http"), F.when(F.col("revisit"), F.lit("")).otherwise(F.col("payload")),
         # a record ends with two line breaks; the writer adds the last line feed
         F.lit("\r\n\r"))
-    linked.withColumn("http", http).select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    linked.withColumn("http", http).select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE) \
+        .option("compression", "gzip").text(path)
 
 
 @dataclass
@@ -134,7 +136,8 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as raw:
-                for row in self._records(io.BufferedReader(raw, 1 << 20)):
+                content = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+                for row in self._records(io.BufferedReader(content, 1 << 20)):
                     rows.append(row)
                     size += len(row[-1] or b"") + 500
                     if size > 8_000_000:
