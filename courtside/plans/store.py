@@ -14,14 +14,14 @@ every hour still contributes at most one row per day to the ordered window.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import decode_value_kind, decoded_columns, json_number_text, numeric_value, version_key
 from courtside.operators.latest import latest_per_key, rows_at_max
-from courtside.operators.ranking import global_rank, group_rank
+from courtside.operators.ranking import global_rank, sliced_rank
 from courtside.plans.features import AS_OF, LOOKBACK_DAYS, TEAM_FEATURES, team_snapshot_wide, to_long
 from courtside.session import new_run_dir
 from courtside.sources.sinks import path_exists
@@ -262,7 +262,7 @@ def feature_time_series(
         fv = fv.filter(F.col("timestamp") >= _ts(start))
     if end is not None:
         fv = fv.filter(F.col("timestamp") <= _ts(end))
-    ranked = group_rank(fv, list(SERIES), ["timestamp", "id"], "_r")
+    ranked = sliced_rank(fv.withColumn("_day", F.to_date("timestamp")), list(SERIES), "_day", ["timestamp", "id"], "_r")
     return ranked.select(
         "id", "feature_name", "feature_version", "entity_type", "entity_id",
         (F.col("_r") + 1).cast("int").alias("seq"), "timestamp", "value",
@@ -316,22 +316,38 @@ FROM k
 """
 
 
-def catalog_newest(metadata: DataFrame, category: str) -> DataFrame:
-    """Per feature_name, the newest catalogued version in ``category`` with its description."""
+def catalog_newest(
+    metadata: DataFrame, category: str | None, tag: str | None = None, versions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per feature_name, the newest catalogued version with its description.
+
+    ``category`` and ``tag`` each restrict the catalogue if given; ``versions``
+    maps a feature name to the one version that counts for it.
+    """
     cat = metadata.select(
         "feature_name", "feature_version",
         F.get_json_object("metadata", "$.category").alias("category"),
         F.get_json_object("metadata", "$.description").alias("description"),
-    ).filter(F.col("category") == category)
+        F.from_json(F.get_json_object("metadata", "$.tags"), "array<string>").alias("tags"),
+    )
+    if category is not None:
+        cat = cat.filter(F.col("category") == category)
+    if tag is not None:
+        cat = cat.filter(F.array_contains("tags", tag))
+    for name, version in (versions or {}).items():
+        cat = cat.filter((F.col("feature_name") != name) | (F.col("feature_version") == version))
     return cat.groupBy("feature_name").agg(
         F.max_by(F.struct("feature_version", "description"),
                  F.struct(version_key("feature_version"), F.col("feature_version"))).alias("_v")
     ).select("feature_name", "_v.feature_version", "_v.description")
 
 
-def feature_catalog_select(spark: SparkSession, data_dir: str, category: str = "team") -> DataFrame:
-    """Stored values of each catalogued feature of ``category`` at its newest version, with description."""
-    catalog = catalog_newest(read_table(spark, data_dir, "feature_metadata"), category)
+def feature_catalog_select(
+    spark: SparkSession, data_dir: str, category: str | None = "team", tag: str | None = None,
+    versions: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stored values of each catalogued feature of ``category`` at its newest (or pinned) version, with description."""
+    catalog = catalog_newest(read_table(spark, data_dir, "feature_metadata"), category, tag, versions)
     fv = read_table(spark, data_dir, "feature_values")
     return fv.join(catalog, ["feature_name", "feature_version"]).select(
         "id", "feature_name", "feature_version", "entity_type", "entity_id", "timestamp", "value", "description"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from courtside.sources.sinks import path_exists
 from courtside.sources.tables import SCHEMAS
 
-# Natural key of each feed: raw table, key column and the JSON path that holds it.
-FEED_KEYS: dict[str, tuple[str, str, str]] = {
-    "teams": ("raw_teams", "team_id", "$.team.id"),
-    "rosters": ("raw_rosters", "team_id", "$.team.id"),
-    "season_stats": ("raw_season_stats", "player_id", "$.player.id"),
+# Raw table of each feed, and its natural key columns with the JSON path that holds each.
+FEED_KEYS: dict[str, tuple[str, dict[str, str]]] = {
+    "scoreboards": ("raw_games", {"scoreboard_date": "$.day.date", "group_id": "$.groups[0]"}),
+    "teams": ("raw_teams", {"team_id": "$.team.id"}),
+    "rosters": ("raw_rosters", {"team_id": "$.team.id"}),
+    "season_stats": ("raw_season_stats", {"player_id": "$.player.id"}),
 }
 
 
@@ -41,16 +43,23 @@ def read_landed(spark: SparkSession, landing: str, one_document_per_file: bool =
 
 def landed_rows(
     spark: SparkSession, landing: str, feed: str, load_time: str, processing_version: str,
-    one_document_per_file: bool = False,
+    one_document_per_file: bool = False, keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Landed payloads as rows of the feed's raw table (not yet written)."""
-    table, key, path = FEED_KEYS[feed]
+    """Landed payloads as rows of the feed's raw table (not yet written).
+
+    ``keys`` gives key columns a value that holds for all files of the load,
+    such as the day and group that scoreboards were asked for.
+    """
+    table, paths = FEED_KEYS[feed]
+    known = dict(keys or {})
+    key_columns = [(F.lit(known[c]) if c in known else F.get_json_object("raw_data", p)).alias(c) for c, p in paths.items()]
     loaded = F.lit(dt.datetime.fromisoformat(load_time))
+    if "scoreboard_date" in paths:
+        key_columns[0] = F.regexp_replace(key_columns[0], "-", "").alias("scoreboard_date")
     payloads = read_landed(spark, landing, one_document_per_file)
     rows = payloads.select(
         F.sha2(F.concat_ws("|", "source_url", F.col("raw_data"), F.lit(load_time)), 256).alias("id"),
-        F.get_json_object("raw_data", path).alias(key),
-        "raw_data", "source_url", loaded.alias("collected_at"), F.lit(processing_version).alias("processing_version"),
+        *key_columns, "raw_data", "source_url", loaded.alias("collected_at"), F.lit(processing_version).alias("processing_version"),
     )
     # A payload that a file repeats keeps a row for each time; the copies are numbered, so a rerun gives the same ids.
     names = [f.name for f in SCHEMAS[table].fields]
@@ -61,11 +70,11 @@ def landed_rows(
 
 def raw_ingest(
     spark: SparkSession, landing: str, raw_root: str, feed: str, load_time: str, processing_version: str = "1",
-    one_document_per_file: bool = False,
+    one_document_per_file: bool = False, keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append landed payloads to the raw table at ``raw_root`` and return the rows added by this load."""
     table = FEED_KEYS[feed][0]
-    new = landed_rows(spark, landing, feed, load_time, processing_version, one_document_per_file)
+    new = landed_rows(spark, landing, feed, load_time, processing_version, one_document_per_file, keys)
     if path_exists(spark, raw_root):
         known = spark.read.schema(SCHEMAS[table]).parquet(raw_root).select("id")
         new = new.join(known, "id", "left_anti")
