@@ -7,9 +7,10 @@ more than one score bucket of one group:
 
 * rows collapse to one row per (group, distinct score) with positive and
   negative counts (a map-side combined aggregate);
-* each distinct score falls in one of ``buckets`` equal-width buckets of its
-  group's score range; negatives per bucket get a cumulative offset over at
-  most ``buckets`` rows per group;
+* each distinct score falls in one of ``buckets`` buckets between quantiles of
+  its group's distinct scores, so an outlier does not crowd the others into
+  one; negatives per bucket get a cumulative offset over at most ``buckets``
+  rows per group;
 * within a (group, bucket), a window adds the negatives of lower scores.
 """
 
@@ -20,13 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import scratch_root
+
 
 def exact_auc(
     df: DataFrame,
     groups: Sequence[str],
     score: str,
     label: str,
-    buckets: int = 4096,
+    buckets: int = 256,
 ) -> DataFrame:
     """Per group: positives, negatives and exact AUC (null without both classes).
 
@@ -38,17 +41,15 @@ def exact_auc(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
+    # Quantiles are approximate and can differ between two computations, so they are stored once.
+    scratch_root(df.sparkSession)
     bounds = per_score.groupBy(*g).agg(
-        F.min(score).alias("_lo"),
-        F.max(score).alias("_hi"),
+        F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_edges"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
-    )
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(
-        F.floor((F.col(score) - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1)
-    )).otherwise(F.lit(0)).cast("int")
-    scored = per_score.join(bounds.select(*g, "_lo", "_hi"), g).withColumn("_bucket", bucket)
+    ).checkpoint()
+    bucket = F.size(F.filter("_edges", lambda edge: edge <= F.col(score)))
+    scored = per_score.join(bounds.select(*g, "_edges"), g).withColumn("_bucket", bucket).drop("_edges")
     per_bucket = scored.groupBy(*g, "_bucket").agg(F.sum("_neg").alias("_bneg"))
     below_bucket = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

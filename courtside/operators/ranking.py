@@ -19,7 +19,7 @@ Fractions such as 0.7 are applied with exact rational arithmetic, so
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from courtside.session import scratch_root
 
 _POS_BITS = 33
+#: Rows of one group that a trailing window handles in one task.
+BLOCK_ROWS = 100_000
 
 
 def group_rank(
@@ -88,6 +90,46 @@ def group_rank(
     )
 
 
+def sliced_rank(
+    df: DataFrame, groups: Sequence[str], slice_by: str, order: Sequence[str | Column], rank_col: str = "rank",
+) -> DataFrame:
+    """Add ``rank_col`` = 0-based position of each row within its ``groups``, by ``slice_by`` and then ``order``.
+
+    For groups that a column such as the day cuts into slices that fit in a
+    task.  Rows are counted per slice and numbered within it, so nothing is
+    sorted globally and a hot group is spread over its slices.
+    """
+    keys = [*groups, slice_by]
+    earlier = Window.partitionBy(*groups).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in keys], F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return df.withColumn("_place", place).join(offsets, same).withColumn(
+        rank_col, F.col("_offset") + F.col("_place")).select(*df.columns, rank_col)
+
+
+def with_trailing(
+    df: DataFrame, groups: Sequence[str], slice_by: str, order: Sequence[str | Column], first: int, last: int,
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add aggregates over the rows from ``first`` to ``last`` (relative, at most 0) of each row's group.
+
+    Groups are cut into blocks of consecutive rows, and the rows that the next
+    block looks back on are handed to it too, so a group of any length is
+    spread over tasks.
+    """
+    own = F.floor(F.col("_seq") / BLOCK_ROWS)
+    blocks = F.sequence(own, F.floor((F.col("_seq") - first) / BLOCK_ROWS))
+    spread = sliced_rank(df, groups, slice_by, order, "_seq").withColumn("_own", own).withColumn(
+        "_block", F.explode(blocks))
+    window = Window.partitionBy(*groups, "_block").orderBy("_seq").rowsBetween(first, last)
+    return spread.withColumns({name: value.over(window) for name, value in values.items()}).filter(
+        F.col("_own") == F.col("_block")).select(*df.columns, *values)
+
+
 def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 0-based position of each row in ``order`` over all rows, plus ``_n``."""
     return group_rank(df, [], order, rank_col)

@@ -20,7 +20,7 @@ from courtside.functions.scalars import (
 )
 from courtside.operators.latest import latest_per_key
 from courtside.session import new_run_dir
-from courtside.sources.sinks import upsert_partitions, write_report
+from courtside.sources.sinks import upsert_partitions, write_report, write_table
 from courtside.sources.tables import BOX_SCORE_STATS, SCHEMAS, read_table
 
 AS_OF = "2025-03-01"
@@ -101,6 +101,7 @@ def _store_snapshot(spark: SparkSession, batch: DataFrame, table: str, key: str,
     run = new_run_dir(spark, job)
     root = store_root or f"{run}/{table}"
     keys = [key, "feature_date", "feature_name", "lookback_days"]
+    batch = write_table(batch, f"{run}/batch")
     stored = upsert_partitions(batch, root, SCHEMAS[table], keys, "feature_date", f"{run}/staged_{table}")
     counts = batch.agg(F.countDistinct(key).alias("entities"), F.count(F.lit(1)).alias("features")).first()
     write_report(spark, f"{run}/report", entities=counts["entities"], features=counts["features"])
@@ -179,10 +180,9 @@ def player_snapshot_wide(
     in_window = games.filter(
         (F.col("status") == "final") & F.col("date").between(F.date_sub(end, lookback_days), end)
     ).select("game_id")
-    lines = (
-        box_scores(player_stats)
-        .join(in_window, "game_id", "left_semi")
-        .join(players.select("player_id"), "player_id", "left_semi")
+    # Both filters are on the key of a line, so they can go before the newest line is chosen.
+    lines = box_scores(
+        player_stats.join(in_window, "game_id", "left_semi").join(players.select("player_id"), "player_id", "left_semi")
     )
     means = [F.avg(c).alias(f"{c}_per_game") for c in PLAYER_MEANS]
     agg = lines.groupBy("player_id").agg(

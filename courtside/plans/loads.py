@@ -206,8 +206,10 @@ def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest raw payload of every fed resource (ties to the smaller raw id)."""
     rows = raw_resources(spark, data_dir)
-    return latest_per_key(rows, ["resource_type", "resource_id"], newest_then_smallest("collected_at", "raw_id"),
-                          smallest=True)
+    # The choice needs no payload text; only the chosen rows' texts are read into the join.
+    newest = latest_per_key(rows.drop("raw_data"), ["resource_type", "resource_id"],
+                            newest_then_smallest("collected_at", "raw_id"), smallest=True)
+    return rows.join(newest.select("resource_type", "raw_id"), ["resource_type", "raw_id"], "left_semi").select(*rows.columns)
 
 
 RAW_RESOURCES_SQL = """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.ranking import group_rank
+from courtside.operators.ranking import with_trailing
 from courtside.plans.features import scored_games, team_games
 from courtside.sources.tables import read_table
 
@@ -75,35 +75,16 @@ GROUP BY g.game_id, g.date, g.home_team, g.away_team
 
 def rolling_form_before(games: DataFrame, n: int = 5) -> DataFrame:
     """Per team and scored game: win rate and mean margin over the team's previous ``n`` scored games.
-
-    Each side's exact position in its team's history and running totals come
-    from ``group_rank`` (a busy team is split over sort partitions); the
-    totals of the previous ``n`` games are a difference of two running
-    totals, read with one join on (team, position - n).
-    """
+"""
     sides = team_games(scored_games(games)).select(
         "team_id", "game_id", "date",
         (F.col("team_score") > F.col("opponent_score")).cast("long").alias("won"),
         (F.col("team_score") - F.col("opponent_score")).cast("long").alias("margin"),
     )
-    ranked = group_rank(sides, ["team_id"], ["date", "game_id"], "_seq", running=["won", "margin"]).select(
-        "team_id", "game_id", "date", "_seq",
-        (F.col("running_won") - F.col("won")).alias("_won_before"),
-        (F.col("running_margin") - F.col("margin")).alias("_margin_before"),
-    )
-    back = ranked.select(
-        "team_id", (F.col("_seq") + n).alias("_seq"),
-        F.col("_won_before").alias("_won_back"), F.col("_margin_before").alias("_margin_back"),
-    )
-    joined = ranked.join(back, ["team_id", "_seq"], "left")
-    played = F.least(F.col("_seq"), F.lit(n))
-    won = F.col("_won_before") - F.coalesce("_won_back", F.lit(0))
-    margin = F.col("_margin_before") - F.coalesce("_margin_back", F.lit(0))
-    return joined.select(
-        "team_id", "game_id", "date", played.cast("int").alias("games_before"),
-        F.when(played > 0, won / played).alias("win_rate"),
-        F.when(played > 0, margin / played).alias("margin_mean"),
-    )
+    before = with_trailing(sides, ["team_id"], "date", ["game_id"], -n, -1, {
+        "games_before": F.count("margin"), "win_rate": F.avg("won"), "margin_mean": F.avg("margin")})
+    return before.select(
+        "team_id", "game_id", "date", F.col("games_before").cast("int").alias("games_before"), "win_rate", "margin_mean")
 
 
 def rolling_team_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -131,9 +112,7 @@ def opponent_adjusted_form_before(games: DataFrame, n: int = 5) -> DataFrame:
     A game's adjusted margin is the team's margin plus the opponent's mean
     margin over the opponent's previous ``n`` games at that time (0 when the
     opponent has none), so a narrow loss to a team in form counts better than
-    a narrow loss to a team out of form.  Both rolling steps use exact
-    per-team positions and running totals, never a window over a team's
-    whole history.
+    a narrow loss to a team out of form.
     """
     sides = team_games(scored_games(games)).select(
         "team_id", "opponent_id", "game_id", "date",
@@ -145,16 +124,10 @@ def opponent_adjusted_form_before(games: DataFrame, n: int = 5) -> DataFrame:
     adjusted = sides.join(opponent_form, ["opponent_id", "game_id"], "left").select(
         "team_id", "game_id", "date", (F.col("margin") + F.coalesce("_opp_form", F.lit(0.0))).alias("adjusted"),
     )
-    ranked = group_rank(adjusted, ["team_id"], ["date", "game_id"], "_seq", running=["adjusted"]).select(
-        "team_id", "game_id", "date", "_seq", (F.col("running_adjusted") - F.col("adjusted")).alias("_before"),
-    )
-    back = ranked.select("team_id", (F.col("_seq") + n).alias("_seq"), F.col("_before").alias("_back"))
-    played = F.least(F.col("_seq"), F.lit(n))
-    total = F.col("_before") - F.coalesce("_back", F.lit(0.0))
-    return ranked.join(back, ["team_id", "_seq"], "left").select(
-        "team_id", "game_id", "date", played.cast("int").alias("games_before"),
-        F.when(played > 0, total / played).alias("adjusted_margin_mean"),
-    )
+    before = with_trailing(adjusted, ["team_id"], "date", ["game_id"], -n, -1, {
+        "games_before": F.count("adjusted"), "adjusted_margin_mean": F.avg("adjusted")})
+    return before.select(
+        "team_id", "game_id", "date", F.col("games_before").cast("int").alias("games_before"), "adjusted_margin_mean")
 
 
 def opponent_adjusted_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

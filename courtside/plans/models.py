@@ -19,7 +19,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, Multila
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.metrics import exact_auc
@@ -29,7 +29,7 @@ from courtside.plans.training import (
     write_training_set,
 )
 from courtside.functions.scalars import confidence_tier, home_pick
-from courtside.operators.ranking import global_rank, group_rank
+from courtside.operators.ranking import global_rank, md5_order
 from courtside.session import new_run_dir
 from courtside.sources.tables import read_table
 
@@ -205,14 +205,29 @@ def batch_score(spark: SparkSession, data_dir: str, win_model: str | None = None
 
 # --------------------------------------------------------------------------- cross-validation
 
-def _fold_metrics(scored: DataFrame, fold: int) -> DataFrame:
-    agg = scored.agg(
+def _fold_metrics(scored: DataFrame) -> DataFrame:
+    """Accuracy, Brier score and AUC of each ``fold`` of scored test rows."""
+    agg = scored.groupBy("fold").agg(
         F.avg(((F.col("win_probability") > 0.5) == (F.col("label") == 1.0)).cast("double")).alias("accuracy"),
         F.avg((F.col("win_probability") - F.col("label")) ** 2).alias("brier"),
-    ).withColumn("_k", F.lit(fold))
-    auc = exact_auc(scored.withColumn("_k", F.lit(fold)).withColumn("_y", F.col("label").cast("int")),
-                    ["_k"], "win_probability", "_y").select("_k", "auc")
-    return agg.join(auc, "_k", "left")
+    )
+    auc = exact_auc(scored.withColumn("_y", F.col("label").cast("int")), ["fold"], "win_probability", "_y")
+    return agg.join(auc.select("fold", "auc"), "fold", "left")
+
+
+def fold_bounds(n: int, n_splits: int, split_type: str) -> list[tuple[int, int, int]]:
+    """Per fold (first test rank, rank after the last, rows to train and validate on) of n ranked rows.
+
+    Folds hold neighbouring ranks.  A k-fold trains on all other rows, a time
+    fold on the rows before its test rows.
+    """
+    if split_type == "time":
+        t = n // (n_splits + 1)
+        starts = [n - (n_splits - i) * t for i in range(n_splits)]
+        return [(s, s + t, s) for s in starts]
+    sizes = [n // n_splits + (i < n % n_splits) for i in range(n_splits)]
+    starts = [sum(sizes[:i]) for i in range(n_splits)]
+    return [(s, s + size, n - size) for s, size in zip(starts, sizes)]
 
 
 def cross_validate(
@@ -223,34 +238,27 @@ def cross_validate(
     rows, _ = _training_rows(spark, data_dir, out_dir)
     feats = stored_feature_list(rows)
     data = labelled(rows)
-    t = F.floor(F.col("_n") / F.lit(n_splits + 1))
     if split_type == "time":
         ranked = global_rank(data, ["date", "game_id"], "_r")
     else:
-        ranked = kfold_assignments(data, n_splits)
-    ranked = ranked.persist()
-    results = []
-    for i in range(n_splits):
-        if split_type == "time":
-            start = F.col("_n") - (n_splits - i) * t
-            test = ranked.filter((F.col("_r") >= start) & (F.col("_r") < start + t))
-            train_all = ranked.filter(F.col("_r") < start)
-        else:
-            test = ranked.filter(F.col("fold") == i)
-            train_all = ranked.filter(F.col("fold") != i)
-        ordered = group_rank(train_all.drop("_n"), [], ["_r"], "_tr")
-        n_val = F.floor(F.col("_n") * F.lit(val_ratio)).cast("long")
-        train = ordered.filter(F.col("_tr") < F.col("_n") - n_val)
-        val = ordered.filter(F.col("_tr") >= F.col("_n") - n_val)
-        model = win_pipeline(model_type, feats).fit(train)
-        scored = home_probability(model.transform(test))
-        sizes = spark.createDataFrame([(i, train.count(), val.count(), test.count())],
-                                      "fold int, train_rows bigint, val_rows bigint, test_rows bigint")
-        results.append(sizes.join(_fold_metrics(scored, i).withColumnRenamed("_k", "fold"), "fold"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("fold", "train_rows", "val_rows", "test_rows", "accuracy", "auc", "brier")
+        ranked = kfold_assignments(data, n_splits).drop("fold")
+    n = ranked.count()
+    parts, sizes = [], []
+    for i, (low, high, others) in enumerate(fold_bounds(n, n_splits, split_type)):
+        r = F.col("_r")
+        n_val = int(others * val_ratio)
+        # positions among the rows that are not tested; the last n_val of them are for validation
+        place = F.when(r < low, r).when((r >= high) & F.lit(split_type != "time"), r - (high - low))
+        model = win_pipeline(model_type, feats).fit(ranked.filter(place < others - n_val))
+        tested = home_probability(model.transform(ranked.filter((r >= low) & (r < high))))
+        parts.append(tested.select(F.lit(i).alias("fold"), "label", "win_probability"))
+        sizes.append((i, others - n_val, n_val, high - low))
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
+    table = spark.createDataFrame(sizes, "fold int, train_rows bigint, val_rows bigint, test_rows bigint")
+    return table.join(_fold_metrics(scored), "fold").select(
+        "fold", "train_rows", "val_rows", "test_rows", "accuracy", "auc", "brier")
 
 
 # --------------------------------------------------------------------------- importance
@@ -271,6 +279,43 @@ def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 20, out_
     )
 
 
+def permuted_effects(model: PipelineModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the mean absolute change of the home win probability when its values are shuffled among ``rows``.
+
+    Rows are put in a random order and each borrows one feature at a time from
+    the next, so all features are tried in one pass over the shuffled rows.
+    """
+    ranked = global_rank(rows.select("game_id", *features, md5_order(SEED, "game_id").alias("_h")), ["_h", "game_id"], "_r")
+    lender = ranked.select(((F.col("_r") + F.col("_n") - 1) % F.col("_n")).alias("_r"),
+                           *[F.col(f).alias(f"_other_{f}") for f in features])
+    base = home_probability(model.transform(ranked)).select(
+        "_r", *features, F.col("win_probability").alias("_before"))
+    tried = base.join(lender, "_r").withColumn("feature_name", F.explode(F.array(*map(F.lit, features)))).select(
+        "feature_name", "_before",
+        *[F.when(F.col("feature_name") == f, F.col(f"_other_{f}")).otherwise(F.col(f)).alias(f) for f in features])
+    return home_probability(model.transform(tried)).groupBy("feature_name").agg(
+        F.avg(F.abs(F.col("win_probability") - F.col("_before"))).alias("effect"))
+
+
+def permutation_importance(
+    spark: SparkSession, data_dir: str, model_types: Sequence[str] = ("neural_network", "logistic_regression"),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Importance of each feature for models that report none, from shuffling it among the test games."""
+    rows, run = _training_rows(spark, data_dir, out_dir)
+    feats = stored_feature_list(rows)
+    test = rows.filter(F.col("split") == "test")
+    effects = None
+    for kind in model_types:
+        model, _ = fit_win_model(rows, kind, None, f"{run}/{kind}", feats)
+        part = permuted_effects(model, test, feats).withColumn("model_type", F.lit(kind))
+        effects = part if effects is None else effects.unionByName(part)
+    share = F.coalesce(F.try_divide("effect", F.sum("effect").over(Window.partitionBy("model_type"))), F.lit(0.0))
+    order = Window.partitionBy("model_type").orderBy(F.col("importance").desc(), "feature_name")
+    return effects.withColumn("importance", share).select(
+        "model_type", "feature_name", "importance", F.row_number().over(order).alias("feature_rank"))
+
+
 # --------------------------------------------------------------------------- daily predictions
 
 def prediction_workflow(

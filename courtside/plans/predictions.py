@@ -83,9 +83,9 @@ def newest_of_model(predictions: DataFrame, model: str) -> DataFrame:
 
 def ranked_predictions(
     spark: SparkSession, data_dir: str, model: str = "gbt", tiers: Sequence[str] = ("High", "Medium"),
-    sort_by: str = "win_probability",
+    sort_by: str = "win_probability", ascending: bool = False,
 ) -> DataFrame:
-    """Newest predictions of one model in the chosen tiers, ranked by ``sort_by`` descending."""
+    """Newest predictions of one model in the chosen tiers, ranked by ``sort_by``, the greatest first by default."""
     latest = newest_of_model(read_table(spark, data_dir, "game_predictions"), model)
     kept = latest.select(
         "game_id", "home_team", "away_team", "win_probability",
@@ -93,7 +93,8 @@ def ranked_predictions(
     ).filter(F.col("confidence_level").isin(list(tiers)))
     if sort_by not in kept.columns:
         sort_by = "win_probability"
-    ranked = global_rank(kept, [F.col(sort_by).desc(), F.col("game_id").asc()], "_rank")
+    first = F.col(sort_by).asc() if ascending else F.col(sort_by).desc()
+    ranked = global_rank(kept, [first, F.col("game_id").asc()], "_rank")
     return ranked.select(
         "game_id", "home_team", "away_team", "win_probability", "confidence_level",
         (F.col("_rank") + 1).cast("int").alias("rank"),

@@ -78,7 +78,8 @@ def build_training_set(
         (F.col("home_score") > F.col("away_score")).alias("home_win"),
         (F.col("home_score") - F.col("away_score")).cast("double").alias("point_diff"),
     )
-    form = team_form_before(games, feature_lookback)
+    seen = games.filter(F.col("date").between(F.date_sub(end, history_days + feature_lookback), end))
+    form = team_form_before(seen, feature_lookback)
     home = form.select(F.col("team_id").alias("home_team"), "date",
                        F.col("win_percentage").alias("home_win_percentage"),
                        F.col("points_per_game").alias("home_points_per_game"))
@@ -303,7 +304,8 @@ def daily_team_snapshots(games: DataFrame, teams: DataFrame, start: dt.date, end
     Each (team, game day) row feeds the lookback+1 snapshot days that can see
     it, so the expansion factor is bounded by the lookback.
     """
-    sides = team_games(scored_games(games)).join(teams.select("team_id"), "team_id", "left_semi")
+    seen = games.filter(F.col("date").between(F.lit(start - dt.timedelta(lookback_days)), F.lit(end)))
+    sides = team_games(scored_games(seen)).join(teams.select("team_id"), "team_id", "left_semi")
     per_day = sides.groupBy("team_id", "date").agg(
         F.count_if(F.col("team_score") > F.col("opponent_score")).alias("_w"),
         F.count_if(F.col("team_score") < F.col("opponent_score")).alias("_l"),
