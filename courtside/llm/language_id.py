@@ -211,6 +211,11 @@ def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_l
     return network
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; false for a null text."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
     """Add lang_pred, score (its mean probability) and position_share (positions labelled so) to ``docs``.
 
@@ -238,12 +243,11 @@ def predict(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> Da
             yield pd.concat(out, ignore_index=True) if out else pd.DataFrame({"lang_pred": [], "score": [], "position_share": []})
 
     kind = "lang_pred string, score double, position_share double"
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if labels:
         found = F.pandas_udf(label, kind)(F.col(text_col))
     else:
         found = F.lit(None).cast(f"struct<{kind.replace(' ', ':').replace(',:', ',')}>")
-    known = has_letter & F.lit(bool(labels))
+    known = has_letter(text_col) & F.lit(bool(labels))
     return (
         docs.withColumn("_found", found)
         .withColumn("lang_pred", F.when(known, F.col("_found.lang_pred")).otherwise(UNDETERMINED))
@@ -266,8 +270,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """The documents whose text is in some language: rows that get ``und`` go, columns stay as they are."""
+    """The documents whose text is in some language: rows that get ``und`` go, columns stay as they are.
+
+    Without a single labelled text there is nothing to learn from, and every text with a letter stays.
+    """
     network = train(docs, id_col, text_col, label_col)
+    if not network.labels:
+        return docs.where(has_letter(text_col))
     named = [F.col(f"_doc.`{c}`").alias(c) for c in docs.columns]
     rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text_col).alias("_text"))
     return predict(rows, network, "_text").where(F.col("lang_pred") != UNDETERMINED).select(*named)

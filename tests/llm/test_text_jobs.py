@@ -124,6 +124,11 @@ def test_languages_are_learned_on_other_rows(spark):
     assert language_id.train(docs.limit(0), "doc_id", "text", "lang").labels == []
 
 
+def test_texts_without_any_label_stay(spark):
+    rows = [(1, "some words", None, None), (2, "Ж", None, None), (3, None, None, None), (4, "12 ?", None, None), (5, "", None, None)]
+    assert sorted(r.doc_id for r in language_id.keep_identified(spark.createDataFrame(rows, DOCS)).collect()) == [1, 2]
+
+
 def test_url_rules_equal_a_loop_over_all_rules(spark):
     hosts = ["example.org", "a.example.org", "EXAMPLE.org", "b.org", "xorg", "org", "com", "a.com", "acom", "notexample.org", "c.net", ""]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/es/1?q", "/en/12", "/fr/", "/de/x#y", "?/fr/")] + [None, "no scheme", "a://b://c.org/", "http://a.org\n/x"]
