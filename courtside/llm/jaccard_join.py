@@ -75,6 +75,8 @@ def _deal(keys: list[int], ids: list, sets: list[np.ndarray], sizes: list[int],
     have is known to be shared: it stays with its documents, in a slot beyond
     the others, and only one copy without an owner goes to the slot of its
     value.  So a shingle of very many documents never piles up in one task.
+    ``turn`` is the task's number times 2**32 plus its count of flushes; their
+    sum spreads the slots beyond the others over tasks and flushes alike.
     """
     sizes_here = np.array([len(x) for x in sets])
     values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
@@ -83,7 +85,7 @@ def _deal(keys: list[int], ids: list, sets: list[np.ndarray], sizes: list[int],
     shared = np.zeros(len(values), bool)
     shared[order] = _repeated(values[order])
     own = np.bincount(owner[shared], minlength=len(sets))
-    yield slots + turn % slots, keys, ids, sizes, own.tolist(), _six_bytes(values[shared])
+    yield slots + sum(divmod(turn, 2**32)) % slots, keys, ids, sizes, own.tolist(), _six_bytes(values[shared])
     loose = distinct(values[shared])
     values = np.concatenate([values[~shared], loose])
     owner = np.concatenate([owner[~shared], np.full(len(loose), len(sets))])

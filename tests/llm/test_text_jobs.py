@@ -81,6 +81,12 @@ def test_large_group_of_near_copies_is_joined_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == groups_by_hand(rows)
 
 
+def test_shared_shingles_of_all_tasks_spread_over_the_slots():
+    shingles = np.arange(3, dtype=np.uint64)
+    slots = [next(jaccard_join._deal([1], [1], [shingles], [3], 8, (task << 32) + flush))[0] for task in range(8) for flush in range(2)]
+    assert Counter(slots) == dict.fromkeys(range(8, 16), 2)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
