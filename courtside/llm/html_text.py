@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 LOW, PAGES = 0.3, 8
 #: An article loses branches only on sites whose articles differ at least this much.
 DISTINCT = 0.8
+#: A container with more than this share of a page's text is never cut from it.
+MOST = 2 / 3
 #: Tasks that the pages of one site are divided between.
 SALTS = 32
 
@@ -79,7 +81,7 @@ def _words(value: str) -> tuple[str, ...]:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "gone", "article", "branch", "seen", "children", "content")
+    __slots__ = ("tag", "path", "gone", "article", "branch", "seen", "children", "content", "size")
 
     def __init__(self, tag: str, words: tuple[str, ...], above: _Element | None) -> None:
         self.tag = tag
@@ -93,6 +95,8 @@ class _Element:
         self.branch = (above.branch if above else None, self.path) if tag in CONTAINERS else above.branch if above else None
         self.children: list[str] = []
         self.content = 0
+        #: characters of text that is not furniture
+        self.size = 0
 
 
 class PageParser(HTMLParser):
@@ -107,7 +111,10 @@ class PageParser(HTMLParser):
         self.parts: list[str] = []
         #: path -> (hash of the content, hash of the layout, inside an article, article itself)
         self.nodes: dict[int, tuple[int, int, bool, bool]] = {}
-        self.region: list[str] = []
+        #: path -> characters of text below it that is not furniture
+        self.sizes: dict[int, int] = {}
+        #: paths of the elements around articles and main elements
+        self.around: set[int] = set()
 
     def _end_block(self) -> None:
         if self.parts:
@@ -116,6 +123,7 @@ class PageParser(HTMLParser):
             if text:
                 top = self.open[-1]
                 top.content = _mix(top.content, text)
+                top.size += 0 if top.gone else len(text)
                 self.blocks.append((text, top.branch, "article" if self.count.get("article") else "main" if self.count.get("main") else None, top.gone))
 
     def _pop(self) -> None:
@@ -123,6 +131,9 @@ class PageParser(HTMLParser):
         self.count[node.tag] -= 1
         above = self.open[-1]
         above.content = _mix(above.content, node.content) if node.content else above.content
+        above.size += node.size
+        if node.tag in CONTAINERS:
+            self.sizes[node.path] = self.sizes.get(node.path, 0) + node.size
         if node.tag in CONTAINERS or node.tag in ("article", "main"):
             before = self.nodes.get(node.path, (0, 0))
             region = node.tag in ("article", "main")
@@ -156,6 +167,8 @@ class PageParser(HTMLParser):
         values = [v for k, v in attrs if k in ("class", "id", "role") and v] if attrs else ()
         node = _Element(tag, _words(" ".join(values)) if values else (), above)
         node.gone = node.gone or bool(attrs) and any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        if tag in ("article", "main") and not node.gone:
+            self.around.update(x.path for x in self.open)
         self.open.append(node)
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -173,6 +186,10 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
 
+    def content(self) -> int:
+        """A number for the text and layout of a finished page, the same for its copies."""
+        return _mix(self.open[0].content, *(x for node in self.nodes.values() for x in node[:2]))
+
     def finish(self) -> PageParser:
         self.close()
         self._end_block()
@@ -190,9 +207,11 @@ def parse(html: str | None) -> PageParser:
 def main_text(page: PageParser, cut: Iterable[int] = ()) -> str:
     """The blocks of a page's article, else of its main part, else of the whole page, joined by single spaces.
 
-    Blocks below a path in ``cut``, and furniture, are left out.
+    Blocks below a path in ``cut``, and furniture, are left out.  A path around
+    an article or a main element, or with most of the text below it, is not cut.
     """
-    cut, known = frozenset(cut), {}
+    most = MOST * page.open[0].size
+    cut, known = {x for x in cut if x not in page.around and page.sizes.get(x, 0) <= most}, {}
 
     def below(branch: tuple | None) -> bool:
         trail = []
@@ -216,15 +235,17 @@ def site_branches(pages: DataFrame) -> DataFrame:
 
     A path's importance is the larger of two entropies over the pages that have
     it, each from 0 (the same on all) to 1 (different on every one): of its
-    content and of its layout.  Counts are combined before they are shuffled,
+    content and of its layout.  Copies of a page count once.  Counts are combined before they are shuffled,
     so a site with very many pages is no burden to one task.
     """
     def nodes(frames):
         for frame in frames:
-            rows = [(host, path, *node) for host, html in zip(frame["host"], frame["html"]) for path, node in parse(html).nodes.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "content", "layout", "inside", "region"])
+            read = ((host, parse(html)) for host, html in zip(frame["host"], frame["html"]))
+            rows = [(host, page.content(), path, *node) for host, page in read for path, node in page.nodes.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "content", "layout", "inside", "region"])
 
-    found = pages.select("host", "html").mapInPandas(nodes, "host string, path long, content long, layout long, inside boolean, region boolean")
+    found = pages.select("host", "html").mapInPandas(
+        nodes, "host string, page long, path long, content long, layout long, inside boolean, region boolean").distinct()
     seen = found.select("host", "path", "inside", "region", F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("content").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("layout").alias("value")))).alias("x"))
     counts = seen.groupBy("host", "path", "inside", "region", "x.kind", "x.value").agg(F.count("*").alias("n"))

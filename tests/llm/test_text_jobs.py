@@ -241,6 +241,17 @@ def test_main_text_leaves_furniture_out(spark):
     assert [done[i] for i in range(12)] == [f"story {i}" for i in range(12)] and (done[20], done[21], done[22]) == ("", "alone", "deep")
 
 
+def test_copies_of_a_page_do_not_cut_the_others(spark):
+    # made-up sites: most pages are copies, exact ones or (the last site) with a number of their own in the menu
+    page = "<div class='wrap'><article><p>{}</p></article></div>"
+    plain = "<div class='wrap'><div class='a'><p>{}</p></div><div class='b'><p>{}</p></div></div>"
+    rows = [(i, "http://a/", page.format("copy" if i < 90 else f"story {i}")) for i in range(100)]
+    rows += [(i, "http://b/", plain.format("copy" if i < 190 else f"story {i}", "one" if i < 190 else f"more {i}")) for i in range(100, 200)]
+    rows += [(i, "http://c/", f"<p>{i}</p>" + page.format("copy" if i < 290 else f"story {i}")) for i in range(200, 300)]
+    done = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [done[i] for i in (0, 99, 100, 199, 200, 299)] == ["copy", "story 99", "copy one", "story 199 more 199", "copy", "story 299"]
+
+
 def cheapest(roles: list[str | None]) -> float:
     """Least cost by trying every sequence of roles."""
     return min(sum(chat_format._step(r)[a, b] for r, a, b in zip(roles, (0, *way), way)) for way in product((1, 2, 3), repeat=len(roles)))
