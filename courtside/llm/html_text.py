@@ -34,13 +34,20 @@ FURNITURE = frozenset((
     "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas",
     "button", "select", "textarea", "dialog", "menu", "title", "head",
 ))
-#: Words of class, id or role that mark furniture, where the article itself uses none of them.
+#: Words that mark furniture: classes, ids and roles made of them alone, or with words of PARTS.
 MARKS = frozenset((
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
     "notice", "popup", "modal", "newsletter", "subscribe", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
     "sidebar", "widget", "footer", "comment", "comments", "disqus", "respond", "share", "sharing", "social", "related",
     "complementary", "contentinfo", "search", "alert",
 ))
+#: Words that say which part of the furniture it is, as in site-footer or share-buttons.
+PARTS = frozenset((
+    "site", "top", "bottom", "box", "bar", "list", "item", "items", "link", "links", "button", "buttons", "icons", "form", "wrapper", "wrap",
+    "container", "block", "area", "section", "slot", "unit", "posts", "articles", "stories", "toggle", "primary", "secondary", "thread",
+))
+#: Elements that are never furniture by their names; nor is an article, unless it is part of another one.
+NEVER_MARKED = frozenset(("html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that end one block of text and begin another.
 BLOCKS = frozenset((
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
@@ -80,16 +87,24 @@ def _words(value: str) -> tuple[str, ...]:
     return tuple(_CLASS_WORD.findall(value.lower()))
 
 
+@lru_cache(maxsize=10_000)
+def _marked(value: str) -> bool:
+    """Whether one of the names in a class, id or role is a name of furniture; has-sidebar and related-work are not."""
+    names = (_words(name) for name in value.split())
+    return any(any(w in MARKS for w in name) and all(w in MARKS or w in PARTS for w in name) for name in names)
+
+
 class _Element:
-    __slots__ = ("tag", "path", "gone", "article", "branch", "seen", "children", "content", "size")
+    __slots__ = ("tag", "path", "gone", "article", "branch", "seen", "children", "content", "size", "mark")
 
     def __init__(self, tag: str, words: tuple[str, ...], above: _Element | None) -> None:
         self.tag = tag
         self.path = _path(above.path if above else 0, tag, words)
         inside = above.article if above else False
-        marks = words if tag not in ("html", "body", "main") else ()
-        gone = tag in FURNITURE or tag == "header" and not inside or any(w in MARKS for w in marks)
+        gone = tag in FURNITURE or tag == "header" and not inside
         self.gone = gone or above is not None and above.gone
+        #: the outermost element, this one included, that its names mark as furniture
+        self.mark = above.mark if above else None
         self.article = inside or tag in ("article", "main")
         #: path of the outermost containers first; what the style tree can cut
         self.branch = (above.branch if above else None, self.path) if tag in CONTAINERS else above.branch if above else None
@@ -106,8 +121,12 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", (), None)]
         self.count: dict[str, int] = {}
-        #: (text, branch, in an article, furniture)
-        self.blocks: list[tuple[str, tuple | None, str | None, bool]] = []
+        #: (text, branch, in an article, furniture, element that marks it as furniture)
+        self.blocks: list[tuple[str, tuple | None, str | None, bool, _Element | None]] = []
+        #: marked elements that hold an article or main element -> whether they are in a main element
+        self.holders: dict[_Element, bool] = {}
+        #: which of article and main occur outside marked elements
+        self.plain: set[str] = set()
         self.parts: list[str] = []
         #: path -> (hash of the content, hash of the layout, inside an article, article itself)
         self.nodes: dict[int, tuple[int, int, bool, bool]] = {}
@@ -123,8 +142,8 @@ class PageParser(HTMLParser):
             if text:
                 top = self.open[-1]
                 top.content = _mix(top.content, text)
-                top.size += 0 if top.gone else len(text)
-                self.blocks.append((text, top.branch, "article" if self.count.get("article") else "main" if self.count.get("main") else None, top.gone))
+                top.size += 0 if top.gone or top.mark else len(text)
+                self.blocks.append((text, top.branch, "article" if self.count.get("article") else "main" if self.count.get("main") else None, top.gone, top.mark))
 
     def _pop(self) -> None:
         node = self.open.pop()
@@ -164,11 +183,18 @@ class PageParser(HTMLParser):
             above.children.append(tag)
         if tag in VOID:
             return
-        values = [v for k, v in attrs if k in ("class", "id", "role") and v] if attrs else ()
-        node = _Element(tag, _words(" ".join(values)) if values else (), above)
+        values = " ".join([v for k, v in attrs if k in ("class", "id", "role") and v]) if attrs else ""
+        node = _Element(tag, _words(values) if values else (), above)
         node.gone = node.gone or bool(attrs) and any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in ("article", "main") and not node.gone:
+        own = tag in ("article", "main") and not self.count.get("article")
+        if values and node.mark is None and not own and tag not in NEVER_MARKED and _marked(values):
+            node.mark = node
+        if own and not node.gone:
             self.around.update(x.path for x in self.open)
+            if node.mark:
+                self.holders[node.mark] = self.holders.get(node.mark, False) or bool(self.count.get("main"))
+            else:
+                self.plain.add(tag)
         self.open.append(node)
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -204,6 +230,11 @@ def parse(html: str | None) -> PageParser:
     return parser.finish()
 
 
+def _misnamed(page: PageParser) -> set[_Element]:
+    """Marked elements that hold the page's article: there is none outside of them."""
+    return {mark for mark, in_main in page.holders.items() if "article" not in page.plain and (in_main or "main" not in page.plain)}
+
+
 def main_text(page: PageParser, cut: Iterable[int] = ()) -> str:
     """The blocks of a page's article, else of its main part, else of the whole page, joined by single spaces.
 
@@ -223,7 +254,9 @@ def main_text(page: PageParser, cut: Iterable[int] = ()) -> str:
             found = known[id(one)] = found or one[1] in cut
         return found
 
-    kept = [(text, part) for text, branch, part, gone in page.blocks if not gone and not below(branch)]
+    misnamed = _misnamed(page)
+    kept = [(text, part) for text, branch, part, gone, mark in page.blocks
+            if not gone and (mark is None or mark in misnamed) and not below(branch)]
     for part in ("article", "main"):
         if any(x == part for _, x in kept):
             return " ".join(text for text, x in kept if x == part)

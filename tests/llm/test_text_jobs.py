@@ -241,6 +241,15 @@ def test_main_text_leaves_furniture_out(spark):
     assert [done[i] for i in range(12)] == [f"story {i}" for i in range(12)] and (done[20], done[21], done[22]) == ("", "alone", "deep")
 
 
+def test_names_that_only_mention_furniture_keep_their_text():
+    text = lambda html: html_text.main_text(html_text.parse(html))
+    assert text("<div class='content has-sidebar'><p>story</p></div><div class='site-footer'>f</div>") == "story"
+    assert text("<article class='post comments-open'><h2 id='related-work'>Related work</h2><h2 id='search'>Search</h2>a</article>") == "Related work Search a"
+    assert text("<div class='widget'><article class='comments'>story</article></div><div class='share-buttons'>s</div>") == "story"
+    assert text("<main><div id='search'><article>story</article></div></main>") == "story"
+    assert text("<article>story</article><div id='comments'><article>reader</article></div>") == "story"
+
+
 def test_copies_of_a_page_do_not_cut_the_others(spark):
     # made-up sites: most pages are copies, exact ones or (the last site) with a number of their own in the menu
     page = "<div class='wrap'><article><p>{}</p></article></div>"
