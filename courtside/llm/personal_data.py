@@ -7,8 +7,9 @@ whole corpus, as the share of the entity's information that the term carries:
 
     disclosure = PMI(entity; term) / IC(entity)
 
-with IC(e) = -log p(e) and PMI(e; t) = log p(e | t) / p(e).  It is 1 for a term
-that occurs with that entity only.  Terms beyond one threshold are generalised,
+with IC(e) = -log p(e) and PMI(e; t) = log p(e | t) / p(e).  It comes close to 1
+for a term that occurs with that entity only.  p(e | t) is discounted, so that a
+term seen once tells less than one seen often, and no entity is too rare.  Terms beyond one threshold are generalised,
 beyond a higher one removed.  Built-in expressions do all of the work.
 """
 
@@ -24,8 +25,8 @@ from courtside.llm.storage import written
 
 #: Disclosure from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.97
-#: An entity, and an entity with a term, must occur this often before anything is concluded from it.
-SUPPORT = 5
+#: Taken off the times that an entity and a term occur together.
+DISCOUNT = 0.4
 #: A word between spaces, without the punctuation after it.
 TERM = r"(?<!\S)\p{L}{3,}(?=[.,;:!?]?(?:\s|$))"
 _BLOCK = 128
@@ -111,20 +112,20 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str) -> Data
         "key", F.lower("x.value").alias("entity"), F.col("x.start").alias("at"), F.col("x.end").alias("end_at"),
         F.substring_index("x.before", "\n", -1).alias("left"), F.substring_index("x.after", "\n", 1).alias("right"))
     known = written(one, "entities")
-    often = known.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
+    often = known.groupBy("entity").agg(F.count("*").alias("n"))
     near = located(known.join(often, "entity"), {"on_left": (F.col("left"), TERM), "on_right": (F.col("right"), TERM)})
     shift = lambda side, by: F.coalesce(F.transform(side, lambda x: F.struct(
         F.lower(x["value"]).alias("term"), (x["start"] + by).alias("start"), (x["end"] + by).alias("end"))), F.array().cast("array<struct<term:string,start:int,end:int>>"))
     around = written(near.select("key", "entity", "n", F.inline(F.concat(
         shift("on_left", F.col("at") - F.length("left")), shift("on_right", F.col("end_at"))))), "terms")
-    both = around.groupBy("entity", "n", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
+    both = around.groupBy("entity", "n", "term").agg(F.count("*").alias("together"))
     everywhere = (
         docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("occurrences"))
     )
     texts = F.lit(float(max(2, docs.count())))
     information = F.greatest(F.log(texts / F.col("n")), F.lit(1e-9))
-    disclosure = 1 + F.log(F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))) / information
+    disclosure = 1 + F.log(F.least((F.col("together") - DISCOUNT) / F.col("occurrences"), F.lit(1.0))) / information
     found = both.join(everywhere, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= GENERALISE)
     return around.join(found.select("entity", "term", "disclosure"), ["entity", "term"])
 

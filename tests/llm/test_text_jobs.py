@@ -216,6 +216,16 @@ def test_personal_data_and_terms_that_reveal_it(spark):
     assert clean[0] == "é write to , [EMAIL] now\nthe other line 0 the" and clean[10] is None and clean[20] == rows[8][1]
 
 
+def test_terms_of_rare_entities_are_found(spark):
+    # made-up addresses that occur one to four times, each with a name of its own
+    names = ["Quillon", "Brenvik", "Tasmere", "Oldrava"]
+    rows = [(10 * n + i, f"write to {name} n{n}{'@'}x.org", None, None) for n, name in enumerate(names, 1) for i in range(n)]
+    rows += [(i, "write the usual text", None, None) for i in range(100, 400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {r.doc_id: r.term for r in personal_data.find_personal_data(docs).where("doc_id < 100").collect()} == {r[0]: ["term:9:16"] for r in rows[:10]}
+    assert not any(name in r.text for r in personal_data.sanitise(docs).collect() for name in names)
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "<p>é</p>" * 20
     rows = [(3, "http://a/\r\nx", long), (1, None, long), (2, "http://b/", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "WARC/1.1\r\n\r\nWARC/1.1\r\n" * 9)]
