@@ -1,19 +1,14 @@
 """Documents that contain benchmark items, found by SimHash windows.
 
-Every run of words as long as an item is a window.  Its SimHash is looked up in
-an index of the items' SimHashes that finds all fingerprints within RADIUS
-bits, and what it finds is verified by the similarity of weighted shingles.
-
-The index splits the 64 bits into four blocks.  Fingerprints that differ in at
-most RADIUS bits differ in at most RADIUS // 4 in some block, so it lists each
-item below all values that close to one of its blocks and misses none.
+Every run of words as long as an item is a window.  Its SimHash is compared with
+those of the items of that length, and the ones within RADIUS bits are verified
+by the similarity of weighted shingles.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +20,9 @@ from courtside.llm.words import shingle_hashes, word_hashes
 
 #: Similarity of shingles that is enough, in percent, and words in a shingle.
 PERCENT, WIDTH = 75, 5
-#: Differing bits of two fingerprints that are looked up.  At 75 percent similarity, windows of
-#: 14 words and more differ in about 8 bits at most on average, with a deviation of 2.6.
-RADIUS = 15
-BLOCKS, BLOCK_BITS = 4, 16
+#: Differing bits of two fingerprints that are verified.  At 75 percent similarity windows differ in 7 to 11
+#: bits on average, with a deviation of 3, most where the end of a long item is cut off; unrelated ones in 32.
+RADIUS = 28
 #: Items that one pass over the documents looks for, and words of text handled at once.
 ITEMS_PER_PASS, WORDS_AT_ONCE = 2_000, 500_000
 #: Slots of the table that tells whether a pair of neighbouring words occurs in any item.
@@ -66,32 +60,18 @@ class ItemIndex:
             for words in self.words:
                 known[shingle_hashes(words, width) >> np.uint64(64 - _SLOT_BITS)] = True
         self.prints = np.array([fingerprints(x, np.zeros(1, np.int64), len(x))[0] if len(x) else 0 for x in (shingle_hashes(x, 2) for x in self.words)], dtype=np.uint64)
-        near = np.array([sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), k)], dtype=np.uint64)
-        filled = np.flatnonzero(self.lengths)
-        self.table = []
-        for block in range(BLOCKS):
-            values = (self._block(self.prints[filled], block)[:, None] ^ near).ravel()
-            order = np.argsort(values, kind="stable")
-            starts = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1, dtype=np.uint64))
-            self.table.append((starts, np.repeat(filled, len(near))[order]))
-
-    @staticmethod
-    def _block(prints: np.ndarray, block: int) -> np.ndarray:
-        return (prints >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
-
-    def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in ``prints``, item) whose fingerprints differ in at most RADIUS bits."""
-        pairs = []
-        for block, (starts, items) in enumerate(self.table):
-            value = self._block(prints, block).astype(np.int64)
-            counts = starts[value + 1] - starts[value]
-            which = np.repeat(np.arange(len(prints)), counts)
-            place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[value][which]
-            item = items[place]
-            close = np.bitwise_count(prints[which] ^ self.prints[item]) <= RADIUS
-            pairs.append(which[close] * len(self.prints) + item[close])
-        found = np.unique(np.concatenate(pairs))
-        return found // len(self.prints), found % len(self.prints)
+        self.of_length = {n: np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths[self.lengths > 0]).tolist()}
+
+    def within_radius(self, prints: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (position in ``prints``, item of ``length`` words) whose fingerprints differ in at most RADIUS bits."""
+        items = self.of_length[length]
+        which, found = [], []
+        step = max(1, 4_000_000 // len(items))
+        for low in range(0, len(prints), step):
+            at, item = np.nonzero(np.bitwise_count(prints[low : low + step, None] ^ self.prints[items]) <= RADIUS)
+            which.append(at + low)
+            found.append(items[item])
+        return np.concatenate(which), np.concatenate(found)
 
     def windows(self, features: dict[int, np.ndarray], ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """(item length, window length, starts) of all windows that can be similar enough to an item.
@@ -112,7 +92,7 @@ class ItemIndex:
         shingles = lambda n: np.maximum(n - WIDTH + 1, 1)
         # the least overlap, and the pairs of words that so many shingles cover
         least = lambda a, b, width: -(-PERCENT * (shingles(a) + shingles(b)) // (100 + PERCENT)) + np.minimum(WIDTH, b) - width
-        for length in np.unique(self.lengths[self.lengths > 0]).tolist():
+        for length in self.of_length:
             width = min(2, length, len(end_of))
             known, span = counts[width], length - width + 1
             starts = np.flatnonzero(known[span:] - known[:-span] >= least(length, length, width))
@@ -131,9 +111,8 @@ class ItemIndex:
             if not len(starts):
                 continue
             width = min(2, length)
-            which, items = self.within_radius(fingerprints(features[width], starts, length - width + 1))
-            fits = self.lengths[items] == item_length
-            for start, item in zip(starts[which[fits]].tolist(), items[fits].tolist()):
+            which, items = self.within_radius(fingerprints(features[width], starts, length - width + 1), item_length)
+            for start, item in zip(starts[which].tolist(), items.tolist()):
                 found = similarity(self.shingles[item], Counter(shingle_hashes(words[start : start + length], WIDTH).tolist()))
                 if 100 * found >= PERCENT:
                     key = int(np.searchsorted(ends, start, side="right")), item

@@ -187,6 +187,20 @@ def test_benchmark_items_are_found_exactly_and_nearly(spark):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, bench).collect()) == [3, 4, 5, 6]
 
 
+def test_partial_copies_of_long_items_equal_brute_force():
+    items = [sentence(n, 1000 + n) for n in range(100, 300)]
+    texts = []
+    for k, item in enumerate(items):
+        words = item.split()
+        kept = len(words) * (84 + k % 5) // 100
+        texts.append(" ".join(words[:kept]) + " " + sentence(len(words) - kept, 5000 + k))
+    index = decontamination.ItemIndex(items)
+    counted = [Counter(shingle_hashes(word_hashes(x), decontamination.WIDTH).tolist()) for x in texts]
+    wanted = {k for k, x in enumerate(counted) if decontamination.similarity(index.shingles[k], x) >= 0.75}
+    assert 50 < len(wanted) < 200
+    assert {(text, item) for text, item, *_ in index.matches([word_hashes(x) for x in texts])} == {(k, k) for k in wanted}
+
+
 def test_quality_measures_equal_plain_python(spark, odd_docs):
     extra = spark.createDataFrame([(100, "a b c a b c d\n a b \nx\nx\n\n\n#$ ok", None, None), (101, "the cat of the house\n" * 30, None, None)], DOCS)
     for r in quality_rules.judge(odd_docs.unionByName(extra)).collect():
