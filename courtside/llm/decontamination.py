@@ -22,10 +22,13 @@ from courtside.llm.words import shingle_hashes, word_hashes
 PERCENT, WIDTH = 75, 5
 #: Differing bits of two fingerprints that are verified.  At 75 percent similarity windows differ in 7 to 11
 #: bits on average, with a deviation of 3, most where the end of a long item is cut off; unrelated ones in 32.
-RADIUS = 28
+RADIUS = 20
+#: Blocks that a fingerprint is cut into.  Of two fingerprints within the radius, one block at least differs in no
+#: more than its share of the bits.
+BLOCKS, BLOCK_VALUES = 4, 1 << 16
 #: Items that one pass over the documents looks for, and words of text handled at once.
-ITEMS_PER_PASS, WORDS_AT_ONCE = 2_000, 500_000
-#: Slots of the table that tells whether a pair of neighbouring words occurs in any item.
+ITEMS_PER_PASS, WORDS_AT_ONCE = 1_000, 500_000
+#: Slots of the tables that tell whether a word, a pair or a shingle occurs in any item.
 _SLOT_BITS = 22
 
 
@@ -55,23 +58,31 @@ class ItemIndex:
         self.words = [word_hashes(x) for x in texts]
         self.lengths = np.array([len(x) for x in self.words], dtype=np.int64)
         self.shingles = [Counter(shingle_hashes(x, WIDTH).tolist()) for x in self.words]
-        self.known = {width: np.zeros(1 << _SLOT_BITS, bool) for width in (1, 2)}
+        self.known = {width: np.zeros(1 << _SLOT_BITS, bool) for width in (1, 2, WIDTH)}
         for width, known in self.known.items():
             for words in self.words:
                 known[shingle_hashes(words, width) >> np.uint64(64 - _SLOT_BITS)] = True
         self.prints = np.array([fingerprints(x, np.zeros(1, np.int64), len(x))[0] if len(x) else 0 for x in (shingle_hashes(x, 2) for x in self.words)], dtype=np.uint64)
         self.of_length = {n: np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths[self.lengths > 0]).tolist()}
+        # for each block and each value it can have, a bit for each item whose own block is near enough
+        values, own = np.arange(BLOCK_VALUES, dtype=np.uint16), self.prints.view(np.uint16).reshape(-1, BLOCKS)
+        self.near = np.stack([
+            np.packbits(np.stack([np.bitwise_count(values ^ x) <= RADIUS // BLOCKS for x in own[:, k]], axis=1), axis=1) if len(own) else np.zeros((BLOCK_VALUES, 0), np.uint8)
+            for k in range(BLOCKS)])
 
     def within_radius(self, prints: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (position in ``prints``, item of ``length`` words) whose fingerprints differ in at most RADIUS bits."""
-        items = self.of_length[length]
-        which, found = [], []
-        step = max(1, 4_000_000 // len(items))
-        for low in range(0, len(prints), step):
-            at, item = np.nonzero(np.bitwise_count(prints[low : low + step, None] ^ self.prints[items]) <= RADIUS)
-            which.append(at + low)
-            found.append(items[item])
-        return np.concatenate(which), np.concatenate(found)
+        wanted = np.packbits(self.lengths == length)
+        columns = np.flatnonzero(wanted)
+        near = np.zeros((len(prints), len(columns)), np.uint8)
+        for block, values in zip(self.near, prints.view(np.uint16).reshape(-1, BLOCKS).T):
+            near |= block[values[:, None], columns]
+        at, cell = np.nonzero(near & wanted[columns])
+        bit = np.unpackbits((near & wanted[columns])[at, cell][:, None], axis=1)
+        some, place = np.nonzero(bit)
+        at, item = at[some], 8 * columns[cell[some]] + place
+        close = np.bitwise_count(prints[at] ^ self.prints[item]) <= RADIUS
+        return at[close], item[close]
 
     def windows(self, features: dict[int, np.ndarray], ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """(item length, window length, starts) of all windows that can be similar enough to an item.
@@ -107,13 +118,24 @@ class ItemIndex:
         words, ends = np.concatenate(texts), np.cumsum([len(x) for x in texts])
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         features = {width: shingle_hashes(words, width) for width in (1, 2)}
+        shingles = shingle_hashes(words, WIDTH) if len(words) >= WIDTH else words[:0]
+        # a window shares no more shingles with an item than it has of any item
+        known = np.concatenate([[0], np.cumsum(self.known[WIDTH][shingles >> np.uint64(64 - _SLOT_BITS)], dtype=np.int32)])
         for item_length, length, starts in self.windows(features, ends):
             if not len(starts):
                 continue
             width = min(2, length)
             which, items = self.within_radius(fingerprints(features[width], starts, length - width + 1), item_length)
-            for start, item in zip(starts[which].tolist(), items.tolist()):
-                found = similarity(self.shingles[item], Counter(shingle_hashes(words[start : start + length], WIDTH).tolist()))
+            starts = starts[which]
+            if length >= WIDTH:
+                size = length - WIDTH + 1
+                both = known[starts + size] - known[starts]
+                # the item has as many shingles as its length gives it
+                enough = (100 + PERCENT) * both >= PERCENT * (size + max(1, item_length - WIDTH + 1))
+                starts, items = starts[enough], items[enough]
+            for start, item in zip(starts.tolist(), items.tolist()):
+                window = shingles[start : start + size] if length >= WIDTH else shingle_hashes(words[start : start + length], WIDTH)
+                found = similarity(self.shingles[item], Counter(window.tolist()))
                 if 100 * found >= PERCENT:
                     key = int(np.searchsorted(ends, start, side="right")), item
                     best[key] = max(best.get(key, (0.0, 0, 0)), (found, -start, length))
