@@ -34,9 +34,12 @@ NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 #: A word of normalised text with the space before it.
 WORDS = f"{MARK}+[^{MARK}]*|[^{MARK}]+"
 #: Bytes of text encoded at once; of their words, each distinct one is encoded once.
-BYTES_AT_ONCE = 4_000_000
-#: Words whose pieces a worker remembers from one batch to the next; it forgets them all beyond that.
-REMEMBERED = 500_000
+BYTES_AT_ONCE = 1_000_000
+#: Memory for the pieces of words that a worker remembers from one batch to the next, in bytes; it forgets them all
+#: beyond that.  Each word takes ENTRY bytes besides its characters and ids.
+REMEMBERED, ENTRY = 50_000_000, 300
+#: Words that go to the library at once, whose answers take a few kilobytes each.
+WORDS_AT_ONCE = 2_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -143,6 +146,7 @@ class Encoder:
         self.inner.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
         #: word -> (its ids as bytes, which take a fifth of the memory of a list; whether they decode to something else)
         self.known: dict[str, tuple[bytes, bool]] = {}
+        self.held = 0
         self.plain = not model.char_map and not model.squeeze_spaces and model.space_first
 
     def normalise(self, text: str) -> str:
@@ -157,12 +161,16 @@ class Encoder:
         ends = np.cumsum([0, *map(len, parts)])
         words = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = [x for x in distinct if x not in self.known]
-        new_ids = [x.ids for x in self.inner.encode_batch_fast(new, add_special_tokens=False)]
-        back = self.inner.decode_batch(new_ids, skip_special_tokens=False)
-        self.known.update(zip(new, zip((array("i", x).tobytes() for x in new_ids), map(ne, new, back))))
+        for low in range(0, len(new), WORDS_AT_ONCE):
+            part = new[low : low + WORDS_AT_ONCE]
+            new_ids = [x.ids for x in self.inner.encode_batch_fast(part, add_special_tokens=False)]
+            back = self.inner.decode_batch(new_ids, skip_special_tokens=False)
+            self.known.update(zip(part, zip((array("i", x).tobytes() for x in new_ids), map(ne, part, back))))
+            self.held += sum(ENTRY + 4 * (len(x) + len(ids)) for x, ids in zip(part, new_ids))
         ids, differ = zip(*map(self.known.__getitem__, distinct)) if distinct else ((), ())
         place = words.indices.to_numpy(zero_copy_only=False)
         wrong = np.concatenate([[0], np.cumsum(np.array(differ, dtype=np.int64)[place])])
