@@ -124,11 +124,14 @@ def ensemble_score(
 
 
 def ensemble_of(predictions: DataFrame, weights: Mapping[str, float] = ENSEMBLE_WEIGHTS) -> DataFrame:
-    """Per game: members, average, weighted average (weights normalised), maximum and lower median."""
-    preds = predictions.filter(
-        F.col("model_name").isin(list(weights)) & F.col("win_probability").isNotNull()
+    """Per game: members, average, weighted average (weights normalised), maximum and lower median.
+
+    A model whose newest prediction of a game has no probability is no member there.
+    """
+    preds = predictions.filter(F.col("model_name").isin(list(weights)))
+    latest = latest_per_key(preds, ["model_name", "game_id"], ["created_at", "prediction_id"]).filter(
+        F.col("win_probability").isNotNull()
     )
-    latest = latest_per_key(preds, ["model_name", "game_id"], ["created_at", "prediction_id"])
     w = F.coalesce(*[F.when(F.col("model_name") == m, F.lit(float(x))) for m, x in weights.items()])
     p = F.col("win_probability")
     agg = latest.groupBy("game_id").agg(
@@ -147,7 +150,7 @@ ENSEMBLE_SCORE_SQL = """
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY model_name, game_id ORDER BY created_at DESC, prediction_id DESC) AS rn
-    FROM game_predictions WHERE model_name IN ('elo', 'mlp', 'gbt') AND win_probability IS NOT NULL) WHERE rn = 1),
+    FROM game_predictions WHERE model_name IN ('elo', 'mlp', 'gbt')) WHERE rn = 1 AND win_probability IS NOT NULL),
 w AS (
   SELECT *, CASE model_name WHEN 'elo' THEN 0.2 WHEN 'mlp' THEN 0.3 ELSE 0.5 END AS wt FROM latest)
 SELECT game_id, count(*)::INT AS members, avg(win_probability) AS average,

@@ -3,9 +3,9 @@
 Payloads arrive as files: one JSON document per file, or JSON Lines (one
 payload per line).  Each payload becomes one raw row, kept byte for byte,
 with its source file, the load time and the processing version.  The row id
-is a hash of (source file, payload text, load time), so loading the same files
-again at the same load time finds the rows already present and appends
-nothing.  The natural key (team id, player id, scoreboard date) is read from
+is a hash of (source file, payload text, number of the copy within the file), so
+loading the same folder again at any time appends only payloads of new or
+longer files.  The natural key (team id, player id, scoreboard date) is read from
 the payload by a JSON path and may be null for error bodies or truncated text.
 """
 
@@ -58,7 +58,7 @@ def landed_rows(
         key_columns[0] = F.regexp_replace(key_columns[0], "-", "").alias("scoreboard_date")
     payloads = read_landed(spark, landing, one_document_per_file)
     rows = payloads.select(
-        F.sha2(F.concat_ws("|", "source_url", F.col("raw_data"), F.lit(load_time)), 256).alias("id"),
+        F.sha2(F.concat_ws("|", "source_url", "raw_data"), 256).alias("id"),
         *key_columns, "raw_data", "source_url", loaded.alias("collected_at"), F.lit(processing_version).alias("processing_version"),
     )
     # A payload that a file repeats keeps a row for each time; the copies are numbered, so a rerun gives the same ids.
