@@ -28,7 +28,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def elo_of(games: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def elo_of(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Elo ratings of both sides before each game, and the home side's chance to win.
 
     A rating is the start value plus all changes by games of earlier days, and a change
@@ -43,8 +43,8 @@ def elo_of(games: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     state = games.select("game_id", "date", "home_team", "away_team", F.when(counted, result).alias("result"), F.lit(0.0).alias("change"))
     before = Window.partitionBy("team").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     rating = lambda home: F.max(F.when(F.col("home") == home, F.col("rating")))
-    number = 0
-    while True:
+
+    def again(state: DataFrame) -> DataFrame:
         sides = state.select("game_id", "date", "result", "change", F.unix_date("date").alias("day"), F.inline(F.array(
             F.struct(F.col("home_team").alias("team"), F.lit(True).alias("home"), F.col("change").alias("gain")),
             F.struct(F.col("away_team").alias("team"), F.lit(False).alias("home"), (-F.col("change")).alias("gain")))))
@@ -53,10 +53,13 @@ def elo_of(games: DataFrame, tolerance: float = 1e-9) -> DataFrame:
             F.max(F.when(F.col("home"), F.col("team"))).alias("home_team"), F.max(F.when(~F.col("home"), F.col("team"))).alias("away_team"),
             rating(True).alias("home_rating"), rating(False).alias("away_rating"))
         chance = 1 / (1 + F.pow(F.lit(10.0), -(F.col("home_rating") - F.col("away_rating") + HOME_EDGE) / SCALE))
-        found = both.withColumn("home_win_probability", chance).withColumn(
+        return both.withColumn("home_win_probability", chance).withColumn(
             "change", F.coalesce(GAIN * (F.col("result") - F.col("home_win_probability")), F.lit(0.0)))
+
+    number = 0
+    while True:
         number += 1
-        state = _stored(found, f"{run}/pass-{number}")
+        state = _stored(again(again(again(state))), f"{run}/passes-{number}")
         moved = state.agg(F.max(F.abs(F.col("change") - F.col("old")))).first()[0]
         if moved is None or moved <= tolerance:
             return state.select("game_id", "date", "home_rating", "away_rating", "home_win_probability")
@@ -88,42 +91,37 @@ def adjusted_ratings_of(games: DataFrame, tolerance: float = 0.004) -> DataFrame
     pairs = _stored(sides.groupBy("season", "mean", "team_id", "opponent_id").agg(
         F.count("*").alias("n"), F.sum(F.col("score") - F.col("mean") - F.col("edge")).alias("rest")), f"{run}/pairs")
 
-    def product(values: DataFrame, attack: str, defence: str) -> DataFrame:
-        """(season, team_id, up, down): what the system's matrix makes of the given attack and defence."""
-        own = values.select("season", "team_id", F.col(attack).alias("_a"))
-        other = values.select("season", F.col("team_id").alias("opponent_id"), F.col(defence).alias("_d"))
-        modelled = pairs.join(own, ["season", "team_id"]).join(other, ["season", "opponent_id"]).withColumn("_m", F.col("n") * (F.col("_a") - F.col("_d")))
-        return _by_team(modelled, "_m")
-
-    def _by_team(rows: DataFrame, value: str) -> DataFrame:
+    def by_team(rows: DataFrame, value: str) -> DataFrame:
+        """Sums of ``value`` by the team that scored (up), and of its opposite by the team that let it (down)."""
         return rows.select("season", F.inline(F.array(
             F.struct(F.col("team_id"), F.col(value).alias("u"), F.lit(0.0).alias("d")),
             F.struct(F.col("opponent_id").alias("team_id"), F.lit(0.0).alias("u"), (-F.col(value)).alias("d"))))).groupBy("season", "team_id").agg(
                 F.sum("u").alias("up"), F.sum("d").alias("down"))
 
-    dot = lambda x, y: F.sum(F.col(f"{x}_up") * F.col(f"{y}_up") + F.col(f"{x}_down") * F.col(f"{y}_down"))
-    # x: the solution so far, r: what it leaves open, p: the direction of the next step
-    state = _by_team(pairs, "rest").select("season", "team_id", F.lit(0.0).alias("x_up"), F.lit(0.0).alias("x_down"), F.col("up").alias("r_up"), F.col("down").alias("r_down"),
-                                           F.col("up").alias("p_up"), F.col("down").alias("p_down"))
-    state = _stored(state, f"{run}/pass-0")
+    # x: attack (up) and defence (down) so far, r: what they leave open, p: the direction of the next step
+    start = by_team(pairs, "rest")
+    state = start.select("season", "team_id", *(F.lit(0.0).alias(f"x_{k}") for k in ("up", "down")), *(F.col(k).alias(f"{c}_{k}") for c in "rp" for k in ("up", "down")))
+    dot = lambda a, b: F.sum(F.col(f"{a}_up") * F.col(f"{b}_up") + F.col(f"{a}_down") * F.col(f"{b}_down"))
     number = 0
-    while (state.groupBy("season").agg(dot("r", "r").alias("rr")).agg(F.max("rr")).first()[0] or 0) > tolerance**2:
-        moved = product(state, "p_up", "p_down")
-        q = state.join(moved, ["season", "team_id"]).withColumn("q_up", F.col("up") + F.col("p_up")).withColumn("q_down", F.col("down") + F.col("p_down")).drop("up", "down")
-        q = _stored(q, f"{run}/step-{number}")
-        step = q.groupBy("season").agg(F.try_divide(dot("r", "r"), dot("p", "q")).alias("step"), dot("r", "r").alias("before"))
-        new = q.join(F.broadcast(step), "season")
-        size = F.coalesce("step", F.lit(0.0))
-        for part in ("up", "down"):
-            new = new.withColumn(f"x_{part}", F.col(f"x_{part}") + size * F.col(f"p_{part}")).withColumn(f"r_{part}", F.col(f"r_{part}") - size * F.col(f"q_{part}"))
-        new = _stored(new, f"{run}/moved-{number}")
-        after = new.groupBy("season").agg(dot("r", "r").alias("after"))
-        turn = F.coalesce(F.try_divide(F.col("after"), F.col("before")), F.lit(0.0))
-        new = new.join(F.broadcast(after), "season")
-        for part in ("up", "down"):
-            new = new.withColumn(f"p_{part}", F.col(f"r_{part}") + turn * F.col(f"p_{part}"))
+    while True:
+        own = state.select("season", "team_id", F.col("p_up").alias("_a"))
+        other = state.select("season", F.col("team_id").alias("opponent_id"), F.col("p_down").alias("_d"))
+        modelled = pairs.join(own, ["season", "team_id"]).join(other, ["season", "opponent_id"]).withColumn("_m", F.col("n") * (F.col("_a") - F.col("_d")))
+        # q: what the system's matrix makes of p
+        state = _stored(state.join(by_team(modelled, "_m"), ["season", "team_id"]).select(
+            *state.columns, (F.col("up") + F.col("p_up")).alias("q_up"), (F.col("down") + F.col("p_down")).alias("q_down")), f"{run}/pass-{number}")
+        sums = state.groupBy("season").agg(dot("r", "r").alias("rr"), dot("p", "q").alias("pq"), dot("r", "q").alias("rq"), dot("q", "q").alias("qq")).collect()
         number += 1
-        state = _stored(new.select(*state.columns), f"{run}/pass-{number}")
+        if all(s.rr <= tolerance**2 for s in sums):
+            break
+        # a row for each season; one that is solved takes no more steps
+        step = {s.season: s.rr / s.pq if s.rr > tolerance**2 else 0.0 for s in sums}
+        turn = {s.season: max(0.0, 1 - 2 * step[s.season] * s.rq / s.rr + step[s.season] ** 2 * s.qq / s.rr) if s.rr else 0.0 for s in sums}
+        of_season = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("season")]
+        left = {k: F.col(f"r_{k}") - of_season(step) * F.col(f"q_{k}") for k in ("up", "down")}
+        state = state.select(
+            "season", "team_id", *((F.col(f"x_{k}") + of_season(step) * F.col(f"p_{k}")).alias(f"x_{k}") for k in left),
+            *(r.alias(f"r_{k}") for k, r in left.items()), *((r + of_season(turn) * F.col(f"p_{k}")).alias(f"p_{k}") for k, r in left.items()))
 
     rated = state.join(F.broadcast(means), "season").select(
         "season", "team_id", (F.col("mean") + F.col("x_up")).alias("adjusted_offence"), (F.col("mean") - F.col("x_down")).alias("adjusted_defence"))

@@ -2,8 +2,8 @@
 
 The correction of a model is the non-decreasing function of its probability
 that comes closest to the results (isotonic regression).  Neighbouring
-probabilities whose results fall are pooled, first within narrow slices of the
-probability in parallel, then across the few blocks that are left.
+probabilities whose results fall are pooled, first within stretches of the
+sorted probabilities in parallel, then across the few blocks that are left.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from courtside.plans.evaluation import MODEL, latest_predictions, scored_set
 from courtside.sources.tables import read_table
 
-#: Slices of the probability that are pooled each for itself.
-SLICES = 10_000
-
 
 def pool_falling(blocks: pd.DataFrame) -> pd.DataFrame:
     """Pool neighbouring blocks (low, high, wins, games) until the share of wins rises from each to the next."""
@@ -38,15 +35,18 @@ def isotonic_blocks(scored: DataFrame) -> DataFrame:
     schema = "model_name string, model_version string, low double, high double, wins long, games long"
     points = scored.groupBy(*MODEL, "p").agg(F.sum("y").alias("wins"), F.count("*").alias("games")).select(
         *MODEL, F.col("p").alias("low"), F.col("p").alias("high"), "wins", "games")
-    place = F.floor(F.least(F.greatest("low", F.lit(0.0)), F.lit(1.0)) * SLICES)
-
-    def pool(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        out = pool_falling(blocks)
-        out.insert(0, "model_name", key[0])
-        out.insert(1, "model_version", key[1])
-        return out
 
-    return points.groupBy(*MODEL, place.alias("slice")).applyInPandas(pool, schema).groupBy(*MODEL).applyInPandas(pool, schema)
+    def pool(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for key, blocks in rows.groupby(list(MODEL)):
+            parts.append(pool_falling(blocks))
+            parts[-1].insert(0, "model_name", key[0])
+            parts[-1].insert(1, "model_version", key[1])
+        return pd.concat(parts)
+
+    # any run of neighbouring points can be pooled for itself first, so each batch of the sorted points is
+    ordered = points.repartitionByRange(*MODEL, "low").sortWithinPartitions(*MODEL, "low")
+    return ordered.mapInPandas(lambda batches: (pool(x) for x in batches if len(x)), schema).groupBy(*MODEL).applyInPandas(pool, schema)
 
 
 def recalibrate(predictions: DataFrame, scored: DataFrame) -> DataFrame:
