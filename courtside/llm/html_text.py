@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,6 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import keeps_columns
+
+#: The beginning of a tag.
+UNFINISHED = re.compile("<[a-zA-Z]")
 #: Branches of less importance than LOW go, if at least PAGES pages of the site have them.
 LOW, PAGES = 0.3, 8
 #: An article loses branches only on sites whose articles differ at least this much.
@@ -225,8 +230,14 @@ class PageParser(HTMLParser):
 
 
 def parse(html: str | None) -> PageParser:
-    parser = PageParser()
-    parser.feed(html or "")
+    parser, html = PageParser(), html or ""
+    # tags that never end are text; the parser would read the rest of the page again for each of them
+    open_tag = UNFINISHED.search(html, html.rfind(">") + 1)
+    end = open_tag.start() if open_tag else len(html)
+    parser.feed(html[:end])
+    parser.close()
+    if open_tag:
+        parser.handle_data(unescape(html[end:]))
     return parser.finish()
 
 
@@ -298,6 +309,7 @@ def site_branches(pages: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add text and n_chars, its length in code points, to ``pages``; columns of these names are replaced.
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import keeps_columns
+
 #: Bytes of a window, windows labelled at once.
 WINDOW, ROWS = 128, 2048
 UNDETERMINED = "und"
@@ -216,6 +218,7 @@ def has_letter(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
 
+@keeps_columns
 def predict(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
     """Add lang_pred, score (its mean probability) and position_share (positions labelled so) to ``docs``.
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import keeps_columns
 from courtside.llm.storage import written
 
 #: Disclosure from which a term is generalised, and removed.
@@ -130,6 +131,11 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str) -> Data
     return around.join(found.select("entity", "term", "disclosure"), ["entity", "term"])
 
 
+def key_of(id_col: str, text: Column) -> Column:
+    """128 bits that stand for an id and its text."""
+    return F.struct(F.xxhash64(id_col, text).alias("a"), F.xxhash64(F.lit("b"), text, id_col).alias("b"))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where personal data, and terms that reveal it, stand in each text.
 
@@ -137,7 +143,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     in text order, with places in code points and the end exclusive.  One row
     for each distinct pair of id and text; null and empty texts have none.
     """
-    keyed = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", F.xxhash64(id_col, "text"))
+    keyed = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", key_of(id_col, F.col("text")))
     entities = written(with_entities(keyed, "text").drop("text"), "personal")
     places = lambda kind: F.transform(
         f"_{kind}", lambda x: F.concat_ws(":", F.lit(kind), x["start"].cast("string"), x["end"].cast("string")))
@@ -152,13 +158,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
+@keeps_columns
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Mask personal data in ``text_col``; of the terms that reveal it, generalise or remove those of the same text.
 
     An entity becomes its kind in brackets, a generalised term ``[WORD]``.
     Texts without personal data, null texts and all other columns stay as they are.
     """
-    keyed = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", F.xxhash64(id_col, "text"))
+    keyed = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", key_of(id_col, F.col("text")))
     some = F.col("text").rlike("|".join(f"(?:{k.pattern})" for k in KINDS))
     terms = revealing_terms(with_entities(keyed.where(some), "text").drop("text"), keyed, "text").groupBy("key").agg(
         F.collect_set(F.when(F.col("disclosure") < REMOVE, F.col("term"))).alias("_general"),
@@ -176,7 +183,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     any_of = lambda terms: F.concat(F.lit(r"(?iu)(?<!\S)(?:"), F.array_join(terms, "|"), F.lit(r")(?=[.,;:!?]?(?:\s|$))"))
     without = lambda terms, by: F.when(F.size(terms) > 0, F.regexp_replace("_text", any_of(F.col(terms)), F.lit(by))).otherwise(F.col("_text"))
     rows = (
-        docs.withColumn("_text", text).withColumn("_key", F.xxhash64(id_col, F.coalesce(text, F.lit(""))))
+        docs.withColumn("_text", text).withColumn("_key", key_of(id_col, F.coalesce(text, F.lit(""))))
         .join(terms.withColumnRenamed("key", "_key"), "_key", "left")
         .withColumn("_text", without("_gone", "")).withColumn("_text", without("_general", "[WORD]"))
     )

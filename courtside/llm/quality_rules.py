@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import keeps_columns
+
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
@@ -109,6 +111,7 @@ def failed_rules(thresholds: Sequence[Threshold]) -> Column:
     return F.array_compact(F.array(*map(fails, thresholds)))
 
 
+@keeps_columns
 def judge(docs: DataFrame, text_col: str = "text", thresholds: Sequence[Threshold] = THRESHOLDS) -> DataFrame:
     """Add the measures, base_failed, failed_rules and kept to ``docs``; columns of these names are replaced.
 

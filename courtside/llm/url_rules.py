@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.llm.columns import keeps_columns
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -91,6 +93,7 @@ class Sweep:
         return max(reversed(fits), key=lambda x: len(x.text), default=None)
 
 
+@keeps_columns
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url_col: str = "url", default: str = "allow") -> DataFrame:
     """Add host, path, rule and verdict to ``pages``; columns of these names are replaced.
 

@@ -198,7 +198,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     write_pages(pages, path)
     records = read_archives(spark, path)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    number = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:page:(.*)>$", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
     stored = F.col("payload").isNotNull()
     return records.select(
         number("record_id").alias("page_id"),
