@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.llm.memory import releasing
 from courtside.llm.words import shingle_hashes, word_hashes
 
 #: Similarity of shingles that is enough, in percent, and words in a shingle.
@@ -182,7 +183,7 @@ def find_items(
                                 pa.array(length, pa.int32()), pa.array(close, pa.float64())], names=schema.names)
                         texts, low, size = [], at + 1, 0
 
-        found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(search, schema)
+        found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(releasing(search), schema)
         results.append(found.join(numbers, "_item").select(id_col, item_id_col, F.col("_first").alias("first_word"), "n_words", "similarity"))
     out = results[0]
     for more in results[1:]:

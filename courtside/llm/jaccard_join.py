@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.llm.components import connected_components
+from courtside.llm.memory import releasing
 from courtside.llm.storage import written
 from courtside.llm.words import distinct, shingle_hashes, word_hashes
 
@@ -183,9 +184,9 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) ->
             yield from send()
 
     return (
-        rows.mapInArrow(deal, dealt)
-        .groupBy("slot").applyInArrow(lambda table: _meet(table, slots), T.StructType(dealt.fields[1:]))
-        .groupBy("flush").applyInArrow(lambda table: _gather(table, out_schema), out)
+        rows.mapInArrow(releasing(deal), dealt)
+        .groupBy("slot").applyInArrow(releasing(lambda table: _meet(table, slots)), T.StructType(dealt.fields[1:]))
+        .groupBy("flush").applyInArrow(releasing(lambda table: _gather(table, out_schema)), out)
     )
 
 
@@ -315,7 +316,7 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
         .select("shingle", "vertex", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(sets, "vertex")
         .groupBy("shingle", "low", "high")
-        .applyInPandas(lambda frame: _connect(frame, percent), "a long, b long")
+        .applyInPandas(releasing(lambda frame: _connect(frame, percent)), "a long, b long")
     )
     return checked.unionByName(met)
 

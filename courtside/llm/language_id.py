@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.columns import keeps_columns
+from courtside.llm.memory import releasing
 
 #: Bytes of a window, windows labelled at once.
 WINDOW, ROWS = 128, 2048
@@ -247,7 +248,7 @@ def predict(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> Da
 
     kind = "lang_pred string, score double, position_share double"
     if labels:
-        found = F.pandas_udf(label, kind)(F.col(text_col))
+        found = F.pandas_udf(releasing(label), kind)(F.col(text_col))
     else:
         found = F.lit(None).cast(f"struct<{kind.replace(' ', ':').replace(',:', ',')}>")
     known = has_letter(text_col) & F.lit(bool(labels))

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from courtside.llm.memory import releasing
+
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
@@ -232,7 +234,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
 
     new = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.IntegerType()), T.StructField("round_trip", T.BooleanType())]
     rows = docs.drop(*(x.name for x in new))
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *new]))
+    return rows.mapInArrow(releasing(run), T.StructType([*rows.schema.fields, *new]))
 
 
 def decode(rows: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from courtside.llm.memory import releasing
 from courtside.llm.storage import written
 
 #: How the byte-level tokenizer splits a text before it looks for tokens.
@@ -146,7 +147,7 @@ def align_texts(texts: DataFrame, folder: str) -> DataFrame:
                     names=["key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return texts.select(F.sha2("text", 256).alias("key"), "copies", "text").mapInArrow(
-        run, "key string, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
+        releasing(run), "key string, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
 
 
 def link_counts(aligned: DataFrame, pieces: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
