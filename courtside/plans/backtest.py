@@ -1,13 +1,18 @@
-"""Replay of the heuristic predictions from what the feed had said at the time."""
+"""Replays of past predictions: the heuristic from what the feed had said at the time, the win model retrained every month."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import heuristic_spread, logistic_probability
 from courtside.plans.features import scored_games
 from courtside.plans.league import state_versions
+from courtside.plans.models import home_probability, labelled, win_pipeline
+from courtside.plans.training import build_training_set, stored_feature_list, write_training_set
+from courtside.session import new_run_dir
 from courtside.sources.tables import read_table
 
 #: Hour of the game day (UTC) at which a prediction is made, and days of results it looks back on.
@@ -48,3 +53,26 @@ def replay(games: DataFrame, versions: DataFrame) -> DataFrame:
 def heuristic_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every final game from only what the feed had reported by noon of its day, then grade it."""
     return replay(read_table(spark, data_dir, "games"), state_versions(read_table(spark, data_dir, "raw_games")))
+
+
+def monthly_retraining_backtest(
+    spark: SparkSession, data_dir: str, history_days: int = 600, model_type: str = "neural_network",
+) -> DataFrame:
+    """Predict the games of every month with a win model fitted on all games of earlier months.
+
+    A month is left out while the games before it don't hold both outcomes.
+    """
+    run = new_run_dir(spark, "monthly_retraining_backtest")
+    rows = write_training_set(build_training_set(read_table(spark, data_dir, "games"), history_days=history_days), f"{run}/training_set")
+    features = stored_feature_list(rows)
+    data = labelled(rows).withColumn("_month", F.trunc("date", "month"))
+    # one row for each month of the calendar
+    months = data.groupBy("_month").agg(F.count("*").alias("games"), F.count_if("home_win").alias("won"), F.max("date").alias("last")).orderBy("_month").collect()
+    parts, games, won, last = [data.limit(0).select("game_id", "date", F.lit(0).cast("bigint").alias("train_games"), F.col("date").alias("trained_to"), F.lit(0.0).alias("win_probability"))], 0, 0, None
+    for month in months:
+        if 0 < won < games:
+            model = win_pipeline(model_type, features).fit(data.filter(F.col("_month") < month["_month"]))
+            parts.append(home_probability(model.transform(data.filter(F.col("_month") == month["_month"]))).select(
+                "game_id", "date", F.lit(games).cast("bigint").alias("train_games"), F.lit(last).alias("trained_to"), "win_probability"))
+        games, won, last = games + month["games"], won + month["won"], month["last"]
+    return reduce(DataFrame.unionByName, parts)

@@ -100,15 +100,18 @@ def new_games_insert_only(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 # --------------------------------------------------------------------------- teams
 
+def newest_feed_teams(raw_teams: DataFrame) -> DataFrame:
+    """Per team_id, the columns of the team dimension from its newest payload, and that payload's raw_id."""
+    payloads = latest_per_key(
+        team_payloads(raw_teams).select("team_id", "collected_at", "id", "team"), ["team_id"], ["collected_at", "id"])
+    return payloads.select("team_id", *team_dimension_columns(), F.col("id").alias("raw_id"))
+
+
 def team_feed_load(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME,
                    out_dir: str | None = None) -> DataFrame:
     """Type-1 team dimension from the newest team payloads, merged over the teams table."""
     loaded_at = F.lit(dt.datetime.fromisoformat(load_time))
-    payloads = latest_per_key(
-        team_payloads(read_table(spark, data_dir, "raw_teams")).select("team_id", "collected_at", "id", "team"),
-        ["team_id"], ["collected_at", "id"],
-    )
-    feed = payloads.select("team_id", *team_dimension_columns()).select("*", *record_counts())
+    feed = newest_feed_teams(read_table(spark, data_dir, "raw_teams")).select("*", *record_counts())
     teams = read_table(spark, data_dir, "teams")
     stored = teams.select(
         "team_id", "name", "abbreviation", "conference", "division", "logo_url", "primary_color",
@@ -127,13 +130,16 @@ def team_feed_load(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIM
 
 # --------------------------------------------------------------------------- rosters
 
+def newest_feed_players(raw_rosters: DataFrame) -> DataFrame:
+    """Per player_id, the athlete as the newest rosters list them (the later roster, then the later place, counts)."""
+    rosters = latest_per_key(
+        roster_payloads(raw_rosters).select("team_id", "collected_at", "id", "roster"), ["team_id"], ["collected_at", "id"])
+    return latest_per_key(roster_players(rosters), ["player_id"], ["collected_at", "raw_id", "athlete_index"])
+
+
 def roster_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Players from the newest roster of every team, upserted over players by player_id."""
-    rosters = latest_per_key(
-        roster_payloads(read_table(spark, data_dir, "raw_rosters")).select("team_id", "collected_at", "id", "roster"),
-        ["team_id"], ["collected_at", "id"],
-    )
-    athletes = latest_per_key(roster_players(rosters), ["player_id"], ["collected_at", "raw_id", "athlete_index"])
+    athletes = newest_feed_players(read_table(spark, data_dir, "raw_rosters"))
     cols = ["player_id", "name", "team_id", "position", "jersey", "headshot_url", "from_feed"]
     feed = athletes.select(*cols[:-1], F.lit(True).alias("from_feed"))
     stored = read_table(spark, data_dir, "players").select(

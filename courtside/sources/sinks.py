@@ -110,6 +110,7 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | N
 
 def upsert_partitions(
     batch: DataFrame, root: str, schema: T.StructType, keys: Sequence[str], partition_col: str, staging: str,
+    removed: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the table at ``root`` partitioned by ``partition_col``; returns the table.
 
@@ -118,16 +119,27 @@ def upsert_partitions(
     under ``staging`` (a fresh folder of this run), and then swapped in with a
     dynamic partition overwrite.  Other partitions are neither read nor
     written, so a daily job costs one day of data, not the whole history.
+    Stored rows with the keys of ``removed`` go.
     """
     spark = batch.sparkSession
     columns = [f.name for f in schema.fields]
     b = batch.select(*columns)
+    before = None
     if path_exists(spark, root):
-        touched = b.select(partition_col).distinct()
-        stored = spark.read.schema(schema).parquet(root).select(*columns).join(touched, partition_col, "left_semi")
+        touched = b.select(partition_col) if removed is None else b.select(partition_col).union(removed.select(partition_col))
+        stored = spark.read.schema(schema).parquet(root).select(*columns).join(touched.distinct(), partition_col, "left_semi")
+        if removed is not None:
+            before = stored.select(partition_col).distinct()
+            stored = stored.join(removed.select(*keys), list(keys), "left_anti")
         b = upsert_by_key(stored, b, keys)
     b.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    # a dynamic overwrite leaves partitions alone that get no rows, so those that lost all of theirs are emptied one by one
+    left = spark.read.schema(schema).parquet(staging).select(partition_col)
+    emptied = [] if before is None else before.join(left, partition_col, "left_anti").collect()
     (spark.read.schema(schema).parquet(staging).select(*columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(root))
+    rest = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for row in emptied:
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{root}/{partition_col}={row[0]}")
     return spark.read.schema(schema).parquet(root).select(*columns)
