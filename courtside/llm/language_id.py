@@ -22,6 +22,8 @@ from courtside.llm.memory import releasing
 #: Bytes of a window, windows labelled at once.
 WINDOW, ROWS = 128, 2048
 UNDETERMINED = "und"
+#: Mean probability of being no language from which a document is rejected.
+REJECT_FROM = 0.95
 
 
 @dataclass
@@ -179,10 +181,32 @@ class ByteNetwork:
         return tuple(sums / np.maximum(sizes, 1)[:, None])
 
 
-def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int = 400, steps: int = 160) -> ByteNetwork:
+def no_language(count: int, size: int, seed: int = 7) -> list[bytes]:
+    """``count`` strings of ``size`` bytes that are in no language.
+
+    In turn: random letters with and without spaces, hexadecimal digits, base64, and rows of one key or two.
+    """
+    rng = np.random.default_rng(seed)
+    small, hexadecimal = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
+    draw = lambda letters: "".join(rng.choice(list(letters), size))
+    kinds = (
+        lambda: draw(small + small.upper()),
+        lambda: draw(small + " " * 5),
+        lambda: draw(hexadecimal),
+        lambda: draw(small + small.upper() + "0123456789+/"),
+        lambda: draw(rng.choice(list(small + ";,./ "), 2)),
+    )
+    return [kinds[i % len(kinds)]().encode() for i in range(count)]
+
+
+def train(
+    labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int = 400, steps: int = 160,
+    excerpt: int = 2000, reject: bool = False,
+) -> ByteNetwork:
     """Fit a network on at most ``per_label`` rows of each label, chosen by a hash of the id.
 
-    Of each chosen text at most 2,000 characters are read, from a place given by the hash.
+    Of each chosen text at most ``excerpt`` characters are read, from a place given by the hash.
+    With ``reject`` it also learns the label ``und``, from made-up strings that are in no language.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
     counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
@@ -191,10 +215,10 @@ def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_l
         return ByteNetwork([])
     draw = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000))
     share = F.create_map(*(x for k in labels for x in (F.lit(k), F.lit(min(1e6, 1.3e6 * per_label / counts[k])))))
-    start = F.pmod(F.xxhash64(F.lit("place"), id_col), F.greatest(F.length(text_col) - 2000, F.lit(1))) + 1
+    start = F.pmod(F.xxhash64(F.lit("place"), id_col), F.greatest(F.length(text_col) - excerpt, F.lit(1))) + 1
     sample = (
         rows.where(draw < share[F.col(label_col)])
-        .select(F.col(label_col).alias("label"), draw.alias("draw"), F.substring(F.col(text_col), start.cast("int"), F.lit(2000)).alias("text"))
+        .select(F.col(label_col).alias("label"), draw.alias("draw"), F.substring(F.col(text_col), start.cast("int"), F.lit(excerpt)).alias("text"))
         .toPandas().sort_values(["label", "draw", "text"]).groupby("label").head(per_label)
     )
     windows, lengths, wanted = [], [], []
@@ -205,6 +229,13 @@ def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_l
             windows.append(np.frombuffer(part.ljust(WINDOW // 2, b"\0"), np.uint8))
             lengths.append(len(part))
             wanted.append(labels.index(label))
+    if reject:
+        labels = [*(x for x in labels if x != UNDETERMINED), UNDETERMINED]
+        wanted = [labels.index(x) for x in (sorted(counts)[k] for k in wanted)]
+        for raw in no_language(3 * per_label, WINDOW // 2):
+            windows.append(np.frombuffer(raw, np.uint8))
+            lengths.append(len(raw))
+            wanted.append(len(labels) - 1)
     # every label weighs the same, whatever its share of the rows
     wanted = np.array(wanted)
     most = np.bincount(wanted).max()
@@ -274,13 +305,16 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """The documents whose text is in some language: rows that get ``und`` go, columns stay as they are.
+    """The documents whose text is in some language; columns stay as they are.
 
+    Texts without a letter go, and so do those that the network takes for no
+    language with a probability of REJECT_FROM or more: random letters, keys, dumps.
     Without a single labelled text there is nothing to learn from, and every text with a letter stays.
     """
-    network = train(docs, id_col, text_col, label_col)
+    network = train(docs, id_col, text_col, label_col, reject=True)
     if not network.labels:
         return docs.where(has_letter(text_col))
     named = [F.col(f"_doc.`{c}`").alias(c) for c in docs.columns]
     rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text_col).alias("_text"))
-    return predict(rows, network, "_text").where(F.col("lang_pred") != UNDETERMINED).select(*named)
+    rejected = (F.col("lang_pred") == UNDETERMINED) & (F.col("score") >= REJECT_FROM)
+    return predict(rows, network, "_text").where(has_letter("_text") & ~rejected).select(*named)

@@ -28,8 +28,10 @@ from courtside.llm.storage import written
 GENERALISE, REMOVE = 0.9, 0.97
 #: Taken off the times that an entity and a term occur together.
 DISCOUNT = 0.4
-#: A word between spaces, without the punctuation after it.
-TERM = r"(?<!\S)\p{L}{3,}(?=[.,;:!?]?(?:\s|$))"
+#: What may stand before and after a term: space, with opening or closing punctuation.
+_OPEN, _CLOSE = r"(?<![^\s\"'(\[«“„‘])", r"(?=[\"')\]»”’.,;:!?]*+(?:\s|$))"
+#: A word of three letters or more; hyphens and apostrophes inside a name belong to it.
+TERM = _OPEN + r"\p{L}(?:['’-]?\p{L}){2,}+" + _CLOSE
 _BLOCK = 128
 
 
@@ -107,11 +109,13 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str) -> Data
     """(key, entity, term, start, end, disclosure) for the terms to generalise or remove.
 
     ``entities`` has the arrays of ``with_entities`` and a key for each text.
-    Terms are looked for on the line of the entity, up to its neighbours.
+    Terms are looked for on the line of the entity and the lines above and below,
+    up to the next entity of the same kind.  An occurrence that is near two
+    mentions of an entity counts once.
     """
     one = entities.select("key", F.explode(F.concat(*(f"_{k.name}" for k in KINDS))).alias("x")).select(
         "key", F.lower("x.value").alias("entity"), F.col("x.start").alias("at"), F.col("x.end").alias("end_at"),
-        F.substring_index("x.before", "\n", -1).alias("left"), F.substring_index("x.after", "\n", 1).alias("right"))
+        F.substring_index("x.before", "\n", -2).alias("left"), F.substring_index("x.after", "\n", 2).alias("right"))
     known = written(one, "entities")
     often = known.groupBy("entity").agg(F.count("*").alias("n"))
     near = located(known.join(often, "entity"), {"on_left": (F.col("left"), TERM), "on_right": (F.col("right"), TERM)})
@@ -119,7 +123,7 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str) -> Data
         F.lower(x["value"]).alias("term"), (x["start"] + by).alias("start"), (x["end"] + by).alias("end"))), F.array().cast("array<struct<term:string,start:int,end:int>>"))
     around = written(near.select("key", "entity", "n", F.inline(F.concat(
         shift("on_left", F.col("at") - F.length("left")), shift("on_right", F.col("end_at"))))), "terms")
-    both = around.groupBy("entity", "n", "term").agg(F.count("*").alias("together"))
+    both = around.distinct().groupBy("entity", "n", "term").agg(F.count("*").alias("together"))
     everywhere = (
         docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("occurrences"))
@@ -179,8 +183,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         return F.when(F.col("_text").rlike(kind.pattern), F.array_join(F.flatten(F.transform(
             F.arrays_zip(gaps.alias("gap"), names.alias("name")), lambda x: F.array(x["gap"], F.coalesce(x["name"], F.lit(""))))), "")).otherwise(F.col("_text"))
 
-    # terms hold letters only, so they need no quoting in a pattern
-    any_of = lambda terms: F.concat(F.lit(r"(?iu)(?<!\S)(?:"), F.array_join(terms, "|"), F.lit(r")(?=[.,;:!?]?(?:\s|$))"))
+    # terms hold letters, hyphens and apostrophes only, so they need no quoting in a pattern
+    any_of = lambda terms: F.concat(F.lit(f"(?iu){_OPEN}(?:"), F.array_join(terms, "|"), F.lit(f"){_CLOSE}"))
     without = lambda terms, by: F.when(F.size(terms) > 0, F.regexp_replace("_text", any_of(F.col(terms)), F.lit(by))).otherwise(F.col("_text"))
     rows = (
         docs.withColumn("_text", text).withColumn("_key", key_of(id_col, F.coalesce(text, F.lit(""))))

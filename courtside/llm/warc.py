@@ -53,11 +53,13 @@ def write_pages(
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload")) \
         .withColumn("bytes", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256))
-    firsts = (
-        rows.where(F.col("bytes") >= REVISIT_FROM).groupBy("digest")
-        .agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    )
-    linked = rows.join(firsts, "digest", "left").withColumn("revisit", F.coalesce(~F.col("first").eqNullSafe(F.col("id")) & F.col("first").isNotNull(), F.lit(False)))
+    # revisits are found from ids and digests alone; payloads only move by id, so a page copied very often is no hot key
+    stored = rows.where(F.col("bytes") >= REVISIT_FROM).select("id", "digest")
+    firsts = stored.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    revisits = stored.join(firsts, "digest").where(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id"))).distinct() \
+        .withColumnsRenamed({"id": "_id", "digest": "_digest"})
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    linked = rows.join(revisits, same, "left").withColumn("revisit", F.col("first").isNotNull())
     line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
     number = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n"))

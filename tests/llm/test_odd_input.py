@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import os
 import time
 
@@ -53,3 +56,28 @@ def test_remembered_words_are_bounded_in_bytes(monkeypatch):
         texts = [" ".join(f"w{k}x{i}" for i in range(60))]
         assert encoder.encode(texts)[0].to_pylist() == whole.encode(texts)[0].to_pylist()
         assert encoder.held < 100_000 and len(encoder.known) < 300
+
+
+def test_texts_in_no_language_are_rejected(spark, sf01):
+    # made-up noise: random letters, hexadecimal digits and a key held down
+    draw = random.Random(5)
+    noise = [(-i, "".join(draw.choices(letters, k=400))) for i, letters in enumerate(
+        (string.ascii_letters, "0123456789abcdef", string.ascii_letters + string.digits + "+/") * 5, start=1)]
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    mixed = docs.unionByName(spark.createDataFrame(noise, "doc_id long, text string"), allowMissingColumns=True)
+    kept = {r.doc_id for r in language_id.keep_identified(mixed).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(language_id.has_letter("text")).select("doc_id").collect()}
+
+
+def test_names_around_an_address_are_found(spark):
+    # a made-up signature: the name stands above the address, in quotes, and nowhere else
+    name = "Anna-Lena"
+    rows = [(i, f"Regards and thanks,\n“{name}” writes\nwith regards anna{i % 2}@example.com and\nthanks for reading") for i in range(2)]
+    rows += [(i, f"Regards and thanks to all who writes with reading for number {i}") for i in range(10, 410)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = docs.where("doc_id <> 1")
+    found = {r.doc_id: r.term for r in personal_data.find_personal_data(one).collect()}
+    at = rows[0][1].index(name)
+    assert f"term:{at}:{at + len(name)}" in found[0]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(one).collect()}
+    assert name not in clean[0] and "anna0@" not in clean[0] and clean[10] == rows[2][1]

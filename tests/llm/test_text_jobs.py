@@ -218,7 +218,7 @@ def test_quality_measures_equal_plain_python(spark, odd_docs):
 def test_personal_data_and_terms_that_reveal_it(spark):
     # made-up personal data: the word "zanzibar" occurs next to one address only
     rows = [(i, f"é write to Zanzibar, ann{'@'}x.org now\nthe other line {i} the", None, None) for i in range(8)]
-    rows += [(i, "the usual text now to write line", None, None) for i in range(20, 200)]
+    rows += [(i, "the usual text now to write other line", None, None) for i in range(20, 200)]
     rows += [(10, None, None, None), (11, "a@b.c@d.e 1.2.3.4.5 300.1.1.1 x 4111 1111 1111 1111, +49 (0)30 123456", None, None), (11, "a" * 30_000 + "1" * 30_000, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     found = [r for r in personal_data.find_personal_data(docs).collect()]
