@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.plans.league import standings
 from courtside.plans.ratings import elo_of
@@ -16,6 +19,19 @@ from courtside.sources.tables import read_table
 #: Seasons played out; the standard error of a probability is at most 0.0036.
 RUNS = 20_000
 SEED = 42
+#: Runs that one task plays out at a time for a conference.
+BLOCK_RUNS = 500
+
+
+def draws(games: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each game (row) and run (column): the xxHash64 of the run, seeded with the game's own hash."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    shift = lambda n: np.uint64(n)
+    x = (games.astype(np.int64).view(np.uint64) + p5 + np.uint64(4))[:, None] ^ (runs.astype(np.uint64) * p1)[None, :]
+    x = (x << shift(23) | x >> shift(41)) * p2 + p3
+    x = (x ^ x >> shift(33)) * p2
+    x = (x ^ x >> shift(29)) * p3
+    return ((x ^ x >> shift(32)) >> shift(11)) / 2.0**53
 
 
 def title_chances(table: DataFrame, ahead: DataFrame, runs: int = RUNS, seed: int = SEED) -> DataFrame:
@@ -24,21 +40,31 @@ def title_chances(table: DataFrame, ahead: DataFrame, runs: int = RUNS, seed: in
     ``table`` has team_id, conference, conference_wins and conference_losses so far; ``ahead`` the
     conference games to come: game_id, home_team, away_team, chance (of the home side).
     A game has one winner in each run, the same for both teams, drawn by a hash of game and run.
-    Everything is summed by team and run, so no task holds a whole season.
+    A task plays out a block of runs for one conference, team by team, so there is
+    never a row for each team and run.
     """
-    left = ahead.select(F.explode(F.array("home_team", "away_team")).alias("team_id")).groupBy("team_id").agg(F.count("*").alias("_left"))
-    share = F.try_divide(F.col("conference_wins") + F.col("_won"), F.col("_games"))
-    every_run = F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("_run")
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "game_id", "_run"), 11) / F.lit(float(2**53))
-    won = ahead.select("*", every_run).select(
-        F.when(drawn < F.col("chance"), F.col("home_team")).otherwise(F.col("away_team")).alias("team_id"), "_run", F.lit(1).alias("_won"))
-    wins = won.unionByName(table.select("team_id", every_run, F.lit(0).alias("_won"))).groupBy("team_id", "_run").agg(F.sum("_won").alias("_won"))
-    placed = table.join(left, "team_id", "left").withColumn(
-        "_games", F.col("conference_wins") + F.col("conference_losses") + F.coalesce("_left", F.lit(0)))
-    ends = wins.join(placed, "team_id").select("team_id", "conference", "_run", F.coalesce(share, F.lit(0.0)).alias("_share"))
-    best = F.max("_share").over(Window.partitionBy("conference", "_run"))
-    return ends.withColumn("_first", F.col("_share") == best).groupBy("team_id").agg(
-        F.avg(F.col("_first").cast("double")).alias("title_probability"))
+    game = F.xxhash64(F.lit(seed), "game_id")
+    side = lambda team, home: F.struct(F.col(team).alias("team_id"), game.alias("game"), F.col("chance"), F.lit(home).alias("home"))
+    to_play = ahead.select(F.inline(F.array(side("home_team", True), side("away_team", False)))).groupBy("team_id").agg(
+        F.collect_list(F.struct("game", F.coalesce("chance", F.lit(0.0)).alias("chance"), "home")).alias("_ahead"))
+    blocks = table.join(to_play, "team_id", "left").select(
+        "team_id", "conference", "conference_wins", (F.col("conference_wins") + F.col("conference_losses")).alias("played"),
+        *(F.coalesce(F.col(f"_ahead.{c}"), F.array().cast(f"array<{kind}>")).alias(c) for c, kind in (("game", "long"), ("chance", "double"), ("home", "boolean"))),
+        F.explode(F.sequence(F.lit(1), F.lit(runs), F.lit(BLOCK_RUNS))).alias("first_run"))
+
+    def play(frame: pd.DataFrame) -> pd.DataFrame:
+        first = int(frame["first_run"].iloc[0])
+        numbers = np.arange(first, min(first + BLOCK_RUNS, runs + 1))
+        shares = np.zeros((len(frame), len(numbers)))
+        for share, won, played, game, chance, home in zip(shares, *(frame[c] for c in ("conference_wins", "played", "game", "chance", "home"))):
+            if played + len(game):
+                home_wins = draws(np.asarray(game, np.int64), numbers) < np.asarray(chance, float)[:, None]
+                share[:] = (won + (home_wins == np.asarray(home, bool)[:, None]).sum(axis=0)) / (played + len(game))
+        return pd.DataFrame({"team_id": frame["team_id"], "firsts": (shares == shares.max(axis=0)).sum(axis=1), "runs": len(numbers)})
+
+    placed = blocks.groupBy("conference", "first_run").applyInPandas(play, T.StructType([
+        table.schema["team_id"], T.StructField("firsts", T.LongType()), T.StructField("runs", T.LongType())]))
+    return placed.groupBy("team_id").agg((F.sum("firsts") / F.sum("runs")).alias("title_probability"))
 
 
 def project(games: DataFrame, teams: DataFrame, season: int, as_of: str) -> DataFrame:

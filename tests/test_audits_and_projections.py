@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from courtside.plans.features import team_snapshot_wide, to_long
 from courtside.plans.league import state_versions
 from courtside.plans.loads import newest_feed_games
 from courtside.plans.models import home_probability, labelled, win_pipeline
-from courtside.plans.projection import title_chances
+from courtside.plans.projection import draws, title_chances
 from courtside.session import new_run_dir
 from courtside.sources.feeds import is_json
-from courtside.sources.sinks import upsert_partitions
+from courtside.sources.sinks import upsert_partitions, write_table
 from courtside.sources.tables import SCHEMAS, read_table
 
 
@@ -89,6 +90,28 @@ def test_title_chances_equal_all_outcomes(spark):
     assert (got["d"], got["e"], got["f"]) == (1.0, 0.0, 1.0)
 
 
+def test_draws_are_hashes_of_game_and_run(spark):
+    games = spark.createDataFrame([("a",), ("b",)], "game_id string").withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    rows = games.select(F.xxhash64(F.lit(7), "game_id").alias("game"), "run", (
+        F.shiftrightunsigned(F.xxhash64(F.lit(7), "game_id", "run"), 11) / F.lit(float(2**53))).alias("drawn")).toPandas()
+    for game, part in rows.groupby("game"):
+        assert draws(np.array([game]), part["run"].to_numpy())[0].tolist() == part["drawn"].tolist()
+
+
+def test_runs_are_never_broadcast(spark):
+    run = new_run_dir(spark, "title-test")
+    table = write_table(spark.createDataFrame(
+        [("a", "x", 3, 1), ("b", "x", 2, 2)], "team_id string, conference string, conference_wins long, conference_losses long"), f"{run}/table")
+    ahead = write_table(spark.createDataFrame(
+        [("1", "a", "b", 0.6)], "game_id string, home_team string, away_team string, chance double"), f"{run}/ahead")
+    lines = title_chances(table, ahead)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            inside = list(itertools.takewhile(lambda j: depth[j] > depth[i], range(i + 1, len(lines))))
+            assert not any("explode(" in lines[j] for j in inside)
+
+
 def test_contributions_equal_all_orders(spark):
     names = ["x", "y", "z"]
     rows = spark.createDataFrame(pd.DataFrame({
