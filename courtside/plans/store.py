@@ -29,6 +29,8 @@ from courtside.sources.tables import SCHEMAS, read_table
 
 SERIES = ("feature_name", "feature_version", "entity_type", "entity_id")
 STORE_PARTITIONS = ("feature_name", "feature_version", "entity_type")
+#: Stored rows whose distinct values one task looks for.
+SEEN_ROWS = 1_000_000
 STORE_COLUMNS = ("id", "feature_name", "entity_id", "entity_type", "timestamp", "value", "feature_version")
 UTC = dt.timezone.utc
 
@@ -279,9 +281,14 @@ WHERE timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND timestamp <= TIMESTA
 
 
 def feature_values_seen(spark: SparkSession, data_dir: str, as_of: str = "2024-07-01T00:00:00") -> DataFrame:
-    """Distinct stored values per series up to a cut-off time (older and newer values both kept)."""
+    """Distinct stored values per series up to a cut-off time (older and newer values both kept).
+
+    Most values are distinct, so they are dealt out before they are compared, and
+    over more tasks the more rows there are: what a task remembers stays the same.
+    """
     fv = read_table(spark, data_dir, "feature_values").filter(F.col("timestamp") <= _ts(as_of))
-    return fv.select(*SERIES, "value").distinct()
+    tasks = max(spark.sparkContext.defaultParallelism, fv.count() // SEEN_ROWS + 1)
+    return fv.select(*SERIES, "value").repartition(tasks, *SERIES, "value").distinct()
 
 
 FEATURE_VALUES_SEEN_SQL = """

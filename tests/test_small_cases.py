@@ -17,6 +17,7 @@ from courtside.plans import evaluation, features, store
 from courtside.plans.custom import TeamFeature, check_definitions, evaluate_team_features
 from courtside.plans.store import as_of_values
 from courtside.sources.sinks import upsert_by_key
+from courtside.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -372,3 +373,10 @@ def test_as_of_sees_values_of_the_same_day(spark):
 def test_text_with_a_final_line_break_stays_text(spark):
     rows = spark.createDataFrame([("12\n",), ("1.5\n",), ("12",)], "v string")
     assert [r[0] for r in rows.select(scalars.decode_value_kind("v")).collect()] == ["text", "text", "integer"]
+
+
+def test_more_stored_values_are_compared_in_more_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(store, "SEEN_ROWS", 1_000)
+    rows = read_table(spark, sf01, "feature_values").filter("timestamp <= timestamp'2024-07-01 00:00:00'").count()
+    assert rows > 20_000
+    assert store.feature_values_seen(spark, sf01).rdd.getNumPartitions() > rows // 1_000
