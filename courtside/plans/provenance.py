@@ -33,16 +33,15 @@ def features_at(predictions: DataFrame, history: DataFrame, features: DataFrame)
     Each side is matched with the series that its team has, so features a team
     never had cost nothing.  The lookup then runs over all series at once.
     """
-    stored = history.filter(F.col("entity_type") == "team").join(features, ["feature_name", "feature_version"]).withColumn(
-        "series", F.struct("feature_name", "feature_version", "entity_id"))
+    series = ("feature_name", "feature_version")
+    # features: one row for each name in the catalogue
+    stored = history.filter(F.col("entity_type") == "team").withColumnRenamed("entity_id", "team_id").join(F.broadcast(features), list(series))
     sides = predictions.select("prediction_id", "created_at", F.inline(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team_id")),
         F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team_id")))))
-    known = stored.select("series").distinct().withColumn("team_id", F.col("series.entity_id"))
-    found = as_of_values(stored, sides.join(known, "team_id"), "series", "created_at").filter(F.col("_seen").isNotNull())
+    found = as_of_values(stored, sides, "team_id", "created_at", series).filter(F.col("_seen").isNotNull())
     return found.select(
-        "prediction_id", "side", "series.feature_name", "series.feature_version", "team_id",
-        F.col("_seen.value").alias("value"), F.col("_seen.timestamp").alias("value_time"))
+        "prediction_id", "side", *series, "team_id", F.col("_seen.value").alias("value"), F.col("_seen.timestamp").alias("value_time"))
 
 
 def features_at_prediction(spark: SparkSession, data_dir: str, tag: str = "team", pinned: Mapping[str, str] = PINNED) -> DataFrame:

@@ -165,47 +165,52 @@ def feature_store_replace(
 
 # --------------------------------------------------------------------------- point-in-time
 
-def as_of_values(history: DataFrame, probes: DataFrame, entity: str = "entity_id", probe_time: str = "probe_time"):
+def as_of_values(
+    history: DataFrame, probes: DataFrame, entity: str = "entity_id", probe_time: str = "probe_time", series: Sequence[str] = (),
+) -> DataFrame:
     """For each probe (entity, probe_time): the history value at the newest timestamp <= probe_time.
 
-    Ties on the timestamp go to the larger id.  History is first reduced to one
-    row per (entity, first midnight that can see it), so the ordered window per
-    entity holds at most one history row and a few probes per day.  Probes
-    later in a day also look at that day's rows, which they join by entity and
-    day.
+    Ties on the timestamp go to the larger id.  With ``series``, columns that
+    tell an entity's series apart, a probe gets a row for each series of its entity.
+
+    History is first reduced to one row per (series, first midnight that can see
+    it), so the ordered window per series holds at most one history row and one
+    probe per day.  Probes later in a day also look at that day's rows, which
+    they join by entity and day.  Days and times of probes are made distinct
+    before they meet the series, never after.
     """
     midnight = F.date_trunc("day", F.col("timestamp"))
     day = F.when(F.col("timestamp") == midnight, F.to_date("timestamp")).otherwise(
         F.date_add(F.to_date("timestamp"), 1)
     )
-    reduced = latest_per_key(
-        history.select(F.col(entity).alias("_e"), day.alias("_day"), "timestamp", "id", "value"),
-        ["_e", "_day"], ["timestamp", "id"],
-    )
-    hist = reduced.select("_e", "_day", F.lit(0).alias("_kind"), F.struct("value", "timestamp").alias("_h"))
-    days = probes.select(F.col(entity).alias("_e"), F.to_date(probe_time).alias("_day")).distinct()
-    asks = days.select("_e", "_day", F.lit(1).alias("_kind"), F.lit(None).cast(hist.schema["_h"].dataType).alias("_h"))
-    w = Window.partitionBy("_e").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    key = [entity, *series]
+    reduced = latest_per_key(history.select(*key, day.alias("_day"), "timestamp", "id", "value"), [*key, "_day"], ["timestamp", "id"])
+    hist = reduced.select(*key, "_day", F.lit(0).alias("_kind"), F.struct("value", "timestamp").alias("_h"))
+    days = probes.select(entity, F.to_date(probe_time).alias("_day")).distinct()
+    if series:
+        days = days.join(history.select(*key).distinct(), entity)
+    asks = days.select(*key, "_day", F.lit(1).alias("_kind"), F.lit(None).cast(hist.schema["_h"].dataType).alias("_h"))
+    w = Window.partitionBy(*key).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     seen = hist.unionByName(asks).withColumn("_seen", F.last("_h", ignorenulls=True).over(w)).filter(
         F.col("_kind") == 1
     )
-    found = seen.select(F.col("_e").alias(entity), F.col("_day").alias("_probe_day"), F.col("_seen").alias("_before"))
+    found = seen.select(*key, F.col("_day").alias("_probe_day"), F.col("_seen").alias("_before"))
     start = lambda t: F.date_trunc("day", F.col(t))
     today = history.filter(F.col("timestamp") > start("timestamp")).select(
-        F.col(entity).alias("_e"), F.to_date("timestamp").alias("_day"), "timestamp", "id", "value")
+        *key, F.to_date("timestamp").alias("_day"), "timestamp", "id", "value")
     later = probes.filter(F.col(probe_time) > start(probe_time)).select(
-        F.col(entity).alias("_e"), F.to_date(probe_time).alias("_day"), F.col(probe_time).alias("_at")).distinct()
+        entity, F.to_date(probe_time).alias("_day"), F.col(probe_time).alias("_at")).distinct()
     same_day = (
-        later.join(today, ["_e", "_day"]).filter(F.col("timestamp") <= F.col("_at")).groupBy("_e", "_at")
+        later.join(today, [entity, "_day"]).filter(F.col("timestamp") <= F.col("_at")).groupBy(*key, "_at")
         .agg(F.max_by(F.struct("value", "timestamp"), F.struct("timestamp", "id")).alias("_since"))
-        .select(F.col("_e").alias(entity), F.col("_at").alias(probe_time), "_since")
+        .withColumnRenamed("_at", probe_time)
     )
     return (
         probes.withColumn("_probe_day", F.to_date(probe_time))
         .join(found, [entity, "_probe_day"], "left")
-        .join(same_day, [entity, probe_time], "left")
+        .join(same_day, [*key, probe_time], "left")
         .withColumn("_seen", F.coalesce("_since", "_before"))
-        .select(*probes.columns, "_seen")
+        .select(*probes.columns, *series, "_seen")
     )
 
 

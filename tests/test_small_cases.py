@@ -375,6 +375,19 @@ def test_text_with_a_final_line_break_stays_text(spark):
     assert [r[0] for r in rows.select(scalars.decode_value_kind("v")).collect()] == ["text", "text", "integer"]
 
 
+def test_as_of_values_of_every_series_of_an_entity(spark):
+    at = lambda day, hour=0: dt.datetime(2025, 1, day, hour, tzinfo=dt.timezone.utc)
+    history = spark.createDataFrame(
+        [(1, "t", "wins", at(1), "1"), (2, "t", "wins", at(3, 6), "2"), (3, "t", "losses", at(3, 8), "5"), (4, "u", "wins", at(1), None)],
+        "id long, team string, name string, timestamp timestamp, value string")
+    probes = spark.createDataFrame(
+        [(1, "t", at(2, 9)), (2, "t", at(3, 7)), (3, "t", at(3, 9)), (4, "t", at(3, 9)), (5, "u", at(2)), (6, "v", at(2))], "p int, team string, at timestamp")
+    seen = store.as_of_values(history, probes, "team", "at", ["name"]).filter("_seen is not null").collect()
+    assert sorted((r.p, r.name, r._seen.value) for r in seen if r.p != 5) == [
+        (1, "wins", "1"), (2, "wins", "2"), (3, "losses", "5"), (3, "wins", "2"), (4, "losses", "5"), (4, "wins", "2")]
+    assert [(r.name, r._seen.value) for r in seen if r.p == 5] == [("wins", None)]
+
+
 def test_more_stored_values_are_compared_in_more_tasks(spark, sf01, monkeypatch):
     monkeypatch.setattr(store, "SEEN_ROWS", 1_000)
     rows = read_table(spark, sf01, "feature_values").filter("timestamp <= timestamp'2024-07-01 00:00:00'").count()
