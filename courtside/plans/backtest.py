@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtside.functions.scalars import heuristic_spread, logistic_probability
 from courtside.plans.features import scored_games
 from courtside.plans.league import state_versions
-from courtside.plans.models import home_probability, labelled, win_pipeline
+from courtside.plans.models import fit_before, home_probability, labelled
 from courtside.plans.training import build_training_set, stored_feature_list, write_training_set
 from courtside.session import new_run_dir
 from courtside.sources.tables import read_table
@@ -68,11 +68,12 @@ def monthly_retraining_backtest(
     data = labelled(rows).withColumn("_month", F.trunc("date", "month"))
     # one row for each month of the calendar
     months = data.groupBy("_month").agg(F.count("*").alias("games"), F.count_if("home_win").alias("won"), F.max("date").alias("last")).orderBy("_month").collect()
-    parts, games, won, last = [data.limit(0).select("game_id", "date", F.lit(0).cast("bigint").alias("train_games"), F.col("date").alias("trained_to"), F.lit(0.0).alias("win_probability"))], 0, 0, None
+    parts, games, won, last, known = [data.limit(0).select("game_id", "date", F.lit(0).cast("bigint").alias("train_games"), F.col("date").alias("trained_to"), F.lit(0.0).alias("win_probability"))], 0, 0, None, []
     for month in months:
         if 0 < won < games:
-            model = win_pipeline(model_type, features).fit(data.filter(F.col("_month") < month["_month"]))
-            parts.append(home_probability(model.transform(data.filter(F.col("_month") == month["_month"]))).select(
-                "game_id", "date", F.lit(games).cast("bigint").alias("train_games"), F.lit(last).alias("trained_to"), "win_probability"))
+            known.append((month["_month"], games, last))
         games, won, last = games + month["games"], won + month["won"], month["last"]
+    for (month, games, last), model in zip(known, fit_before(data, "_month", [month for month, *_ in known], model_type, features)):
+        parts.append(home_probability(model.transform(data.filter(F.col("_month") == month))).select(
+            "game_id", "date", F.lit(games).cast("bigint").alias("train_games"), F.lit(last).alias("trained_to"), "win_probability"))
     return reduce(DataFrame.unionByName, parts)

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.metrics import exact_auc
+from courtside.plans.networks import Scaling, train_networks
 from courtside.plans.predictions import build_prediction_matrix, write_json_lines
 from courtside.plans.training import (
     MODEL_FEATURES, build_training_set, check_feature_columns, kfold_assignments, stored_feature_list,
@@ -80,6 +82,26 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.when(F.col("home_win"), 1.0).otherwise(0.0))
 
 
+def fit_before(rows: DataFrame, column: str, values: Sequence, model_type: str, features: Sequence[str]) -> list[PipelineModel]:
+    """A win model for each of ``values``, fitted on all labelled rows whose ``column`` is less.
+
+    Networks are trained side by side, in one pass over the rows for each step.
+    """
+    before = [rows.filter(F.col(column) < v) for v in values]
+    if model_type != "neural_network" or not values:
+        return [win_pipeline(model_type, features).fit(part) for part in before]
+    prepared = [Pipeline(stages=_prep_stages(features, True)).fit(part) for part in before]
+    scalings = []
+    for imputer, _, scaler in (p.stages for p in prepared):
+        means, spread = imputer.surrogateDF.select(*features).first(), scaler.std.toArray()
+        scalings.append(Scaling(np.array(means, float), scaler.mean.toArray(), np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)))
+    p = WIN_MODEL_DEFAULTS[model_type]
+    networks = train_networks(
+        rows.filter(F.col(column) < max(values)), sum((F.col(column) >= v).cast("int") for v in values), F.col("label"),
+        F.array(*features), scalings, p["hidden_layers"], p["max_iter"], SEED, keys=["game_id"])
+    return [PipelineModel([*p.stages, network]) for p, network in zip(prepared, networks)]
+
+
 def home_probability(scored: DataFrame) -> DataFrame:
     """Scored rows with ``win_probability`` = the model's probability of class 1 (home win)."""
     return scored.withColumn("win_probability", vector_to_array("probability")[1])
